@@ -1,0 +1,28 @@
+"""The panel and the study's five questions against independent SQL."""
+
+import pytest
+
+from oracle import assert_matches, oracle_sql
+from wagebasket.plans import economies, panel, questions
+
+CASES = [
+    ("annual_food_prices", panel.annual_food_prices, False),
+    ("annual_industry_wages", panel.annual_industry_wages, False),
+    ("build_affordability_panel", panel.build_affordability_panel, False),
+    ("wage_declines_by_industry", questions.wage_declines_by_industry, True),
+    ("purchasing_power_first_last", questions.purchasing_power_first_last, False),
+    ("food_price_changes", questions.food_price_changes, False),
+    ("slowest_rising_foods", questions.slowest_rising_foods, True),
+    ("yearly_indicator_summary", questions.yearly_indicator_summary, False),
+    ("prices_outpacing_wages", questions.prices_outpacing_wages, False),
+    ("food_price_spikes", questions.food_price_spikes, False),
+    ("gdp_wage_price_lagged", questions.gdp_wage_price_lagged, False),
+    ("gdp_wage_price_changes", questions.gdp_wage_price_changes, True),
+    ("build_peer_economies_table", economies.build_peer_economies_table, False),
+]
+
+
+@pytest.mark.parametrize("name,query,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, medium_dir, name, query, ordered):
+    assert_matches(query(spark, medium_dir), oracle_sql(name), medium_dir, ordered=ordered,
+                   allow_empty=name == "food_price_spikes")
