@@ -16,32 +16,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count of non-null ``value`` per group and value, with the running count.
-
-    Output: the keys, ``value``, ``cnt``, ``cum`` (rows at or below the value)
-    and ``n`` (non-null rows of the group).
+def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Rows per group and value, with running counts over the non-null values.
+
+    Output: the keys, ``value``, ``cnt``, ``cum`` (non-null rows at or below
+    the value) and ``n`` (non-null rows of the group). A NULL value is its own
+    bucket, so groups whose values are all NULL keep a row (with ``n`` 0).
+    With ``weight``, each input row stands for that many rows (a histogram can
+    be re-bucketed this way without going back to the rows).
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")) \
-        .agg(F.count("*").alias("cnt"))
-    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    count = F.sum(weight) if weight else F.count("*")
+    hist = df.groupBy(*keys, F.col(value).alias("value")).agg(count.cast("long").alias("cnt"))
+    known = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*keys).orderBy(F.col("value").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
-    return hist.withColumn("cum", F.sum("cnt").over(ordered)).withColumn("n", F.sum("cnt").over(whole))
+    return hist.withColumn("cum", F.sum(known).over(ordered)).withColumn("n", F.sum(known).over(whole))
 
 
 def _value_at_rank(rank: Column) -> Column:
-    """Smallest value whose running count reaches ``rank`` (use inside agg)."""
-    return F.min(F.when(F.col("cum") >= rank, F.col("value")))
+    """Smallest non-null value whose running count reaches ``rank`` (use inside agg)."""
+    return F.min(F.when(F.col("value").isNotNull() & (F.col("cum") >= rank), F.col("value")))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Exact median of non-null ``value`` per group.
+def median_of_histogram(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact median per group from :func:`value_histogram` output.
 
     The middle value, or the mean of the two middle values for an even count.
-    Output: the keys, ``n_values`` and ``median`` (double). Groups whose values
-    are all NULL are absent; join to the groups to keep them.
+    Output: the keys, ``n_values`` and ``median`` (double, NULL for no values).
     """
-    hist = value_histogram(df, keys, value)
     lower = F.floor((F.col("n") + 1) / 2)
     upper = F.floor(F.col("n") / 2) + 1
     return hist.groupBy(*keys).agg(
@@ -50,6 +53,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Exact median of non-null ``value`` per group (see :func:`median_of_histogram`)."""
+    return median_of_histogram(value_histogram(df, keys, value), keys)
+
+
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Lower middle value of non-null ``value`` per group (no averaging)."""
     hist = value_histogram(df, keys, value)

@@ -1,6 +1,7 @@
 """Analyses of the food price feed beyond the panel.
 
-Every query here reads the raw feed once. Copies of an observation are removed
+Every query here scans the raw feed once per subset it needs (national,
+regional or all rows). Copies of an observation are removed
 by a distinct over the few columns a query needs (partial aggregation first, so
 neighbouring copies vanish before the shuffle). Per-group order statistics use
 value histograms or mergeable sketches, never a gathered group, because one
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.functions.expressions import (MICROS_PER_DAY, exact_mean, growth_pct, ratio, utc_year)
-from wagebasket.operators.distribution import exact_median, lower_median, sample_per_group
+from wagebasket.operators.distribution import (exact_median, lower_median, median_of_histogram, sample_per_group,
+                                               value_histogram)
 from wagebasket.operators.series import first_and_last, linear_trend, next_year_pairs
 from wagebasket.plans.observations import distinct_observations, known_foods, national_annual_prices
 from wagebasket.sources.tables import Sources
@@ -115,11 +117,9 @@ def exact_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median national price of each food per year."""
     src = Sources(spark, data_dir)
     obs = distinct_observations(src.food_prices, src.food_categories, national_only=True)
-    groups = obs.select("food_code", "year").distinct()
     med = exact_median(obs, ["food_code", "year"], "value")
-    return groups.join(med, ["food_code", "year"], "left").select(
-        "food_code", "year", F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
-        F.col("median").alias("median_price"))
+    return med.select("food_code", "year", F.col("n_values").cast("long").alias("n_values"),
+                      F.col("median").alias("median_price"))
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -156,10 +156,17 @@ def price_outlier_flags(spark: SparkSession, data_dir: str, z_max: float = 10.0)
     obs = distinct_observations(src.food_prices, src.food_categories, national_only=False) \
         .where(F.col("value").isNotNull())
     keys = ["food_code", "year"]
-    med = exact_median(obs, keys, "value").select(*keys, F.col("median").alias("median_value"))
-    dev = obs.join(med, keys).withColumn("dev", F.abs(F.col("value").cast("double") - F.col("median_value")))
-    mad = exact_median(dev, keys, "dev").select(*keys, F.col("median").alias("mad"))
-    scored = dev.join(mad, keys).withColumn("robust_z", ratio("dev", "mad"))
+    # both medians come from one histogram of values: the deviations of a value share its count
+    counts = obs.groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+    m = median_of_histogram(value_histogram(counts, keys, "value", weight="cnt"), keys) \
+        .select(*keys, F.col("median").alias("median_value"))
+    devs = counts.join(m, keys).select(
+        *keys, F.abs(F.col("value").cast("double") - F.col("median_value")).alias("dev"), "cnt")
+    mad = median_of_histogram(value_histogram(devs, keys, "dev", weight="cnt"), keys) \
+        .select(*keys, F.col("median").alias("mad"))
+    scored = obs.join(m, keys).join(mad, keys) \
+        .withColumn("dev", F.abs(F.col("value").cast("double") - F.col("median_value"))) \
+        .withColumn("robust_z", ratio("dev", "mad"))
     return scored.where(F.col("robust_z") > z_max).select(
         "obs_id", F.col("food_code").alias("category_code"), "year", "value", "median_value", "mad", "robust_z")
 
@@ -269,12 +276,12 @@ def rolling_three_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_price_index(spark: SparkSession, data_dir: str, base_year: int | None = None) -> DataFrame:
     """Unweighted food price index per year against a base year, over foods priced in both."""
     p = _national_p(Sources(spark, data_dir)).where(F.col("avg_price").isNotNull())
-    if base_year is None:
-        base = p.join(p.agg(F.min("year").alias("year")), "year")
-    else:
-        base = p.where(F.col("year") == base_year)
-    base = base.where(F.col("avg_price") > 0).select("food_code", F.col("avg_price").alias("base_price"))
-    return p.join(base, "food_code").groupBy("year").agg(
+    # the series has one row per food and year, so windows over it are small
+    base = F.min("year").over(Window.partitionBy()) if base_year is None else F.lit(base_year)
+    with_base = p.withColumn("_base_year", base).withColumn(
+        "base_price", F.max(F.when(F.col("year") == F.col("_base_year"), F.col("avg_price")))
+        .over(Window.partitionBy("food_code")))
+    return with_base.where(F.col("base_price") > 0).groupBy("year").agg(
         F.count("*").alias("n_foods"), (F.avg(F.col("avg_price") / F.col("base_price")) * 100).alias("price_index"))
 
 

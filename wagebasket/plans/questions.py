@@ -30,7 +30,7 @@ from wagebasket.functions.expressions import (growth_pct, growth_pct_of_current,
                                               round0, round2, round_half_away_ratio)
 from wagebasket.operators.series import next_year_pairs, pearson
 from wagebasket.plans.panel import HOME_COUNTRY, build_panel
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, materialize
 
 DEFAULT_FOODS = ("Chléb selský žitný", "Mléko plnotučné v sáčku")
 
@@ -323,7 +323,8 @@ def level_correlations(summary: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def _panel(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
-    return build_panel(Sources(spark, data_dir), country)
+    # every answer reads the panel several times; store it once so the facts are aggregated once
+    return materialize(build_panel(Sources(spark, data_dir), country), "panel")
 
 
 def wage_declines_by_industry(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:

@@ -101,6 +101,19 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame, label: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the table root and read it back.
+
+    For a small intermediate result that a query uses several times (the
+    panel): the facts behind it are scanned and aggregated once, and the plan
+    that reads it back starts from the stored rows.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(f"{table_root(spark, root)}/scratch", label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_folder(root: str, prefix: str) -> str:
     """A new, unused folder name under ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
