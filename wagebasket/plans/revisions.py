@@ -4,8 +4,8 @@ Facts are only ever added (late observations, later payroll corrections), and
 each carries its arrival time (``recorded_at`` / ``reported_at``). A snapshot
 keeps the rows known by a moment. A refresh folds newly arrived rows into a
 stored panel by recomputing only the years they touch: the affected years are
-found from the new rows alone, and only the facts of those years are
-aggregated again.
+found from the new rows alone, and only the facts of those years are read
+(a date range the Parquet scan can use to skip row groups) and aggregated again.
 """
 
 from __future__ import annotations
@@ -88,11 +88,17 @@ def refresh_panel(src: Sources, stored: DataFrame, new_prices: DataFrame, new_pa
     (year, food_code, industry_code). Deterministic in its inputs, so running
     the same batch again gives the same panel.
     """
-    years = affected_years(src, new_prices, new_payroll)
-    kept = stored.select(*PANEL_COLUMNS).join(years, "year", "left_anti")
-    prices_in = prices.withColumn("_y", utc_year("date_from")).join(
-        years.withColumnRenamed("year", "_y"), "_y", "left_semi").drop("_y")
-    payroll_in = payroll.join(years.withColumnRenamed("year", "payroll_year"), "payroll_year", "left_semi")
+    # a handful of calendar years: small enough to bring to the driver as literals,
+    # which lets the scans skip row groups by date_from and payroll_year
+    years = sorted(r.year for r in affected_years(src, new_prices, new_payroll).collect())
+    kept = stored.select(*PANEL_COLUMNS).where(~F.col("year").isin(years))
+    if not years:
+        return kept
+    lo = dt.datetime(years[0], 1, 1, tzinfo=dt.timezone.utc) - dt.timedelta(days=1)
+    hi = dt.datetime(years[-1] + 1, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    prices_in = prices.where((F.col("date_from") >= F.lit(lo)) & (F.col("date_from") < F.lit(hi))) \
+        .where(utc_year("date_from").isin(years))
+    payroll_in = payroll.where(F.col("payroll_year").isin(years))
     redone = build_panel(src, country, prices=prices_in, payroll=payroll_in)
     return kept.unionByName(redone)
 
