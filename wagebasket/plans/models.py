@@ -63,14 +63,22 @@ def food_price_path_clusters(spark: SparkSession, data_dir: str, k: int = 4, see
         F.lit(len(year_cols)).alias("n_years"))
 
 
-def observation_features(prices: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct valid observations with model features: food-year, region, week of year, log value."""
+def observation_features(prices: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct valid observations with model features: food-year, region, week of year, log value.
+
+    The region is the normalised code when the regions lookup knows it,
+    'NATIONAL' for national prices and 'UNKNOWN' otherwise.
+    """
     rows = prices.where(F.col("value").isNotNull() & (F.col("value") > 0) & F.col("category_code").isNotNull()) \
-        .select("obs_id", "category_code", "region_code", "date_from", "value").distinct() \
-        .join(known_foods(categories).withColumnRenamed("food_code", "category_code"), "category_code", "left_semi")
+        .select("obs_id", "category_code", F.upper(F.trim("region_code")).alias("region_code"), "date_from",
+                "value").distinct() \
+        .join(known_foods(categories).withColumnRenamed("food_code", "category_code"), "category_code", "left_semi") \
+        .join(regions.select("region_code", F.lit(True).alias("_known_region")), "region_code", "left")
+    region = F.when(F.col("region_code").isNull(), F.lit("NATIONAL")) \
+        .when(F.col("_known_region").isNull(), F.lit("UNKNOWN")).otherwise(F.col("region_code"))
     return rows.select(
         "obs_id", "category_code", "value",
-        F.coalesce(F.upper(F.trim("region_code")), F.lit("NATIONAL")).alias("region"),
+        region.alias("region"),
         utc_year("date_from").alias("year"),
         F.weekofyear(utc_date("date_from")).alias("week"),
         F.concat_ws("-", F.col("category_code").cast("string"), utc_year("date_from").cast("string"))
@@ -105,6 +113,6 @@ def score_observations(model, features: DataFrame, accuracy: int = 1000) -> Data
 def price_anomaly_model(spark: SparkSession, data_dir: str, review_score: float = 10.0) -> DataFrame:
     """Fit the price model on the feed and return observations scoring above ``review_score``."""
     src = Sources(spark, data_dir)
-    features = observation_features(src.food_prices, src.food_categories)
+    features = observation_features(src.food_prices, src.food_categories, src.price_regions)
     model = anomaly_pipeline().fit(features)
     return score_observations(model, features).where(F.col("anomaly_score") > review_score)
