@@ -144,49 +144,47 @@ def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, d
                                          lateness: str = "28 days", files_per_trigger: int = 1) -> DataFrame:
     """Weekly national prices per food from on-time rows; rows behind the watermark go to quarantine.
 
-    The event time is ``date_from`` (the collection week). Spark's watermark is
-    the latest week seen in earlier micro-batches minus ``lateness``; its
-    aggregation drops rows behind it silently and forgets weeks it has passed.
-    A second query applies the same rule to each micro-batch and keeps the
-    rows behind it in ``<work_dir>/late`` with the watermark they missed, for
-    reprocessing. Returns the weekly table: food_code, week_start, avg_price, n_obs.
+    Event time is ``date_from`` (the collection week). The watermark of a
+    micro-batch is the latest week seen in earlier micro-batches minus
+    ``lateness`` (Spark's rule); it is kept explicitly because Spark drops rows
+    behind its own watermark silently and not always. Each distinct national
+    observation is either on time, and added to its food and week, or behind
+    the watermark, and kept in ``<work_dir>/late`` with the watermark it missed
+    for reprocessing; never both. Every micro-batch writes its own folders,
+    replaced on a retry. Returns the weekly table: food_code, week_start,
+    avg_price, n_obs.
     """
     foods = Sources(spark, data_dir).food_categories.select(F.col("code").alias("category_code"))
+    feed = read_feed(spark, source_dir, FOOD_PRICES, files_per_trigger) \
+        .where(F.col("region_code").isNull() & F.col("category_code").isNotNull())
+    marks = f"{work_dir}/marks"
 
-    def national_feed() -> DataFrame:
-        return read_feed(spark, source_dir, FOOD_PRICES, files_per_trigger) \
-            .where(F.col("region_code").isNull() & F.col("category_code").isNotNull())
-
-    weekly = national_feed().withWatermark("date_from", lateness).dropDuplicatesWithinWatermark(["obs_id"]) \
-        .groupBy("date_from", "category_code") \
-        .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.join(foods, "category_code").select(
-            F.col("category_code").alias("food_code"), F.col("date_from").alias("week_start"),
-            ratio("total", "n_values").alias("avg_price"), "n_obs", F.lit(batch_id).alias("batch_id")) \
-            .write.mode("overwrite").parquet(f"{work_dir}/weekly/batch={batch_id}")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
+    def split(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        marks = f"{work_dir}/marks"
-        batch.agg(F.max("date_from").alias("max_week")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
-        earlier = session.read.parquet(marks).where(F.col("batch") < batch_id) \
+        batch = batch.persist()
+        batch.agg(F.max(F.unix_micros("date_from")).alias("max_week")) \
+            .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
+        latest = session.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("max_week")).first()[0] \
             if batch_id > 0 else None
-        latest = earlier.agg(F.max("max_week")).first()[0] if earlier is not None else None
         if latest is None:
-            return
-        watermark = F.lit(latest) - F.expr(f"INTERVAL {lateness}")
-        batch.where(F.col("date_from") < watermark).withColumn("watermark", watermark) \
-            .write.mode("overwrite").parquet(f"{work_dir}/late/batch={batch_id}")
-
-    _run(weekly.writeStream.outputMode("update").foreachBatch(publish), f"{work_dir}/checkpoint")
-    _run(national_feed().writeStream.foreachBatch(quarantine), f"{work_dir}/checkpoint_late")
-    changes = spark.read.parquet(f"{work_dir}/weekly")
-    latest = changes.groupBy("food_code", "week_start").agg(
-        F.max_by(F.struct("avg_price", "n_obs"), "batch_id").alias("_v"))
-    return latest.select("food_code", "week_start", F.col("_v.avg_price").alias("avg_price"),
-                         F.col("_v.n_obs").alias("n_obs"))
+            watermark = F.lit(None).cast("timestamp")
+        else:
+            watermark = F.timestamp_micros(F.lit(latest)) - F.expr(f"INTERVAL {lateness}")
+        marked = batch.withColumn("watermark", watermark) \
+            .withColumn("_late", F.coalesce(F.col("date_from") < F.col("watermark"), F.lit(False)))
+        marked.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{work_dir}/late/batch={batch_id}")
+        marked.where(~F.col("_late")).join(foods, "category_code", "left_semi") \
+            .groupBy("category_code", "date_from") \
+            .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs")) \
+            .write.mode("overwrite").parquet(f"{work_dir}/weekly/batch={batch_id}")
+        batch.unpersist()
+
+    _run(_dedupe_observations(feed, None).writeStream.foreachBatch(split), f"{work_dir}/checkpoint")
+    parts = spark.read.parquet(f"{work_dir}/weekly")
+    weekly = parts.groupBy("category_code", "date_from").agg(
+        F.sum("total").alias("total"), F.sum("n_values").alias("n_values"), F.sum("n_obs").alias("n_obs"))
+    return weekly.select(F.col("category_code").alias("food_code"), F.col("date_from").alias("week_start"),
+                         ratio("total", "n_values").alias("avg_price"), "n_obs")
 
 
 def late_rows(spark: SparkSession, work_dir: str) -> DataFrame:
