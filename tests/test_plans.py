@@ -43,3 +43,13 @@ def test_wage_scan_pushes_code_filters(spark, small_dir):
     scan = formatted_scan(panel.annual_industry_wages(spark, small_dir), "payroll")
     pushed = next(line for line in scan.splitlines() if line.startswith("PushedFilters"))
     assert "EqualTo(value_type_code,5958)" in pushed and "EqualTo(calculation_code,100)" in pushed
+
+
+def test_hot_food_spreads_over_the_dedupe_shuffle(spark, small_dir):
+    """The shuffle that removes copies hashes on the observation id, not only the food,
+    so one food holding a large share of rows is spread over every task."""
+    df = panel.annual_food_prices(spark, small_dir)
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    exchanges = [s for s in text.split("\n\n") if s.lstrip("(0123456789) ").startswith("Exchange")]
+    keys = [next(line for line in s.splitlines() if line.startswith("Arguments")) for s in exchanges]
+    assert any("hashpartitioning(obs_id" in k for k in keys), keys
