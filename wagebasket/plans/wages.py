@@ -3,7 +3,7 @@ the current version of each corrected report.
 
 A report is identified by reporter, year, quarter, value type, calculation and
 industry; later rows with the same identity are corrections. Most wage
-analyses count every version, as the study does; headcounts and the quality
+analyses count every version, as the panel wage does; headcounts and the quality
 report use the current version only. The current version is one aggregation
 keyed by report identity (no hot key: each report has a handful of versions).
 """
@@ -61,6 +61,19 @@ def payroll_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(Sources(spark, data_dir).payroll)
 
 
+def headcount_reports(payroll: DataFrame) -> DataFrame:
+    """Current versions of headcount reports per head with an industry.
+
+    Value type, calculation and industry are part of the report key, so
+    filtering on them before choosing versions changes no report and keeps
+    the other reports out of the shuffle; the value is tested afterwards,
+    because a later NULL value replaces an earlier one.
+    """
+    return current_versions(payroll.where((F.col("value_type_code") == HEADCOUNT_VALUE_TYPE)
+                                          & (F.col("calculation_code") == PER_HEAD)
+                                          & F.col("industry_branch_code").isNotNull()))
+
+
 def headcounts(current: DataFrame, industries: DataFrame) -> DataFrame:
     """Employees per industry and year: mean over quarters of the summed headcounts."""
     rows = current.where((F.col("value_type_code") == HEADCOUNT_VALUE_TYPE) & (F.col("calculation_code") == PER_HEAD)
@@ -77,13 +90,13 @@ def headcounts(current: DataFrame, industries: DataFrame) -> DataFrame:
 def industry_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees per industry and year from the current version of each headcount report."""
     src = Sources(spark, data_dir)
-    return headcounts(current_versions(src.payroll), src.industry_branches)
+    return headcounts(headcount_reports(src.payroll), src.industry_branches)
 
 
 def headcount_weighted_wage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly wage weighted by industry headcount, beside the unweighted mean."""
     src = Sources(spark, data_dir)
-    h = headcounts(current_versions(src.payroll), src.industry_branches).where(F.col("employees") > 0)
+    h = headcounts(headcount_reports(src.payroll), src.industry_branches).where(F.col("employees") > 0)
     rows = _w(src).where(F.col("avg_wage").isNotNull()).join(h, ["industry_code", "year"])
     return rows.groupBy("year").agg(
         F.count("*").alias("n_industries"),
