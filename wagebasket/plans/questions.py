@@ -30,6 +30,7 @@ from wagebasket.functions.expressions import (growth_pct, growth_pct_of_current,
                                               round0, round2, round_half_away_ratio)
 from wagebasket.operators.series import next_year_pairs, pearson
 from wagebasket.plans.panel import HOME_COUNTRY, build_panel
+from wagebasket.plans.prices import regional_series
 from wagebasket.sources.tables import Sources, materialize
 
 DEFAULT_FOODS = ("Chléb selský žitný", "Mléko plnotučné v sáčku")
@@ -417,3 +418,48 @@ def gdp_wage_elasticity(spark: SparkSession, data_dir: str, country: str = HOME_
 def gdp_wage_price_correlation(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Pearson correlations between yearly GDP, mean wage and mean price levels."""
     return level_correlations(yearly_summary(_panel(spark, data_dir, country)))
+
+
+# ---------------------------------------------------------------- regional and real-wage views
+
+def regional_affordability(panel: DataFrame, regional: DataFrame) -> DataFrame:
+    """Units of each food the national mean wage buys at each region's price, per panel year."""
+    m = mean_wage_by_year(panel)
+    rows = regional.where(F.col("avg_price").isNotNull()).join(m, "year")
+    return rows.select("year", "region_code", "food_code", F.col("avg_price").alias("regional_price"), "mean_wage",
+                       F.when(F.col("avg_price") > 0, F.col("mean_wage") / F.col("avg_price")).alias("units"))
+
+
+def regional_purchasing_power(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+    """Units of each food the national mean wage buys at regional prices, per panel year.
+
+    Shows how far the national answer hides regional price differences.
+    """
+    src = Sources(spark, data_dir)
+    regional = regional_series(src.food_prices, src.food_categories, src.price_regions)
+    return regional_affordability(_panel(spark, data_dir, country), regional)
+
+
+def real_wage_growth(panel: DataFrame) -> DataFrame:
+    """Per industry and consecutive panel years: wage growth deflated by food price growth.
+
+    Price growth is the unweighted mean of the foods' price ratios between the
+    two years, over foods priced (above zero) in both.
+    """
+    prices = food_prices_by_code(panel).where(F.col("avg_price") > 0)
+    ratios = next_year_pairs(prices, ["food_code"], ["avg_price"]) \
+        .groupBy("year_from").agg(F.count("*").alias("n_foods"),
+                                  F.avg(F.col("avg_price_to") / F.col("avg_price_from")).alias("_price_ratio"))
+    wages = next_year_pairs(industry_wages(panel).where(F.col("avg_wage") > 0), ["industry_code"], ["avg_wage"])
+    rows = wages.join(ratios, "year_from")
+    wage_ratio = F.col("avg_wage_to") / F.col("avg_wage_from")
+    return rows.select(
+        "industry_code", "year_from", "n_foods",
+        ((wage_ratio - 1) * 100).alias("wage_growth_pct"),
+        ((F.col("_price_ratio") - 1) * 100).alias("price_growth_pct"),
+        ((wage_ratio / F.col("_price_ratio") - 1) * 100).alias("real_wage_growth_pct"))
+
+
+def industry_real_wage_growth(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+    """Each industry's yearly wage growth deflated by the food price index."""
+    return real_wage_growth(_panel(spark, data_dir, country))

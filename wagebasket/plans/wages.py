@@ -245,3 +245,20 @@ def payroll_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(reports, "year", "left").select(
         "year", "n_rows", "n_null_value", "n_null_industry", "n_unknown_industry", "n_null_quarter", "n_unknown_code",
         F.coalesce("n_superseded", F.lit(0)).cast("long").alias("n_superseded"))
+
+
+def payroll_reporter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporters, reports and corrected reports of the wage series per industry and year.
+
+    How many employers stand behind each annual wage, and how many of their
+    reports were corrected, to judge how representative and settled it is.
+    """
+    src = Sources(spark, data_dir)
+    rows = wage_reports(src.payroll, src.industry_branches)
+    reports = rows.groupBy("industry_code", "payroll_year", "reporter_id", "payroll_quarter") \
+        .agg(F.count("*").alias("versions"))
+    return reports.groupBy("industry_code", F.col("payroll_year").alias("year")).agg(
+        F.countDistinct("reporter_id").alias("n_reporters"),
+        F.count("*").alias("n_reports"),
+        F.count_if(F.col("versions") > 1).alias("n_corrected"),
+        F.sum("versions").alias("n_rows"))
