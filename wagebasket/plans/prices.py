@@ -18,7 +18,7 @@ from wagebasket.operators.distribution import (exact_median, lower_median, media
                                                value_histogram)
 from wagebasket.operators.series import first_and_last, linear_trend, next_year_pairs
 from wagebasket.plans.observations import distinct_observations, known_foods, national_annual_prices
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, materialize
 
 SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -156,18 +156,20 @@ def price_outlier_flags(spark: SparkSession, data_dir: str, z_max: float = 10.0)
     obs = distinct_observations(src.food_prices, src.food_categories, national_only=False) \
         .where(F.col("value").isNotNull())
     keys = ["food_code", "year"]
-    # both medians come from one histogram of values: the deviations of a value share its count
-    counts = obs.groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+    # both medians come from one histogram of values: the deviations of a value share its count.
+    # It is stored once, so the feed is read twice in all: for the histogram and for the flagged rows
+    counts = materialize(obs.groupBy(*keys, "value").agg(F.count("*").alias("cnt")), "price_value_counts")
     m = median_of_histogram(value_histogram(counts, keys, "value", weight="cnt"), keys) \
         .select(*keys, F.col("median").alias("median_value"))
-    devs = counts.join(m, keys).select(
-        *keys, F.abs(F.col("value").cast("double") - F.col("median_value")).alias("dev"), "cnt")
+    devs = counts.join(m, keys).withColumn(
+        "dev", F.abs(F.col("value").cast("double") - F.col("median_value")))
     mad = median_of_histogram(value_histogram(devs, keys, "dev", weight="cnt"), keys) \
         .select(*keys, F.col("median").alias("mad"))
-    scored = obs.join(m, keys).join(mad, keys) \
-        .withColumn("dev", F.abs(F.col("value").cast("double") - F.col("median_value"))) \
-        .withColumn("robust_z", ratio("dev", "mad"))
-    return scored.where(F.col("robust_z") > z_max).select(
+    # the score depends only on the group and the value, so each distinct value is scored
+    # once and only the values past z_max go back to the observations
+    flagged = devs.join(mad, keys).withColumn("robust_z", ratio("dev", "mad")) \
+        .where(F.col("robust_z") > z_max).select(*keys, "value", "median_value", "mad", "robust_z")
+    return obs.join(flagged, [*keys, "value"]).select(
         "obs_id", F.col("food_code").alias("category_code"), "year", "value", "median_value", "mad", "robust_z")
 
 
