@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.expressions import (growth_pct, growth_pct_of_current, in_ignoring_case, ratio,
                                               round0, round2, round_half_away_ratio)
 from wagebasket.operators.series import next_year_pairs, pearson
+from wagebasket.plans.economies import home_vs_peer_growth, peer_growth, peer_rows
 from wagebasket.plans.panel import HOME_COUNTRY, build_panel
 from wagebasket.plans.prices import regional_series
 from wagebasket.sources.tables import Sources, materialize
@@ -463,3 +464,32 @@ def real_wage_growth(panel: DataFrame) -> DataFrame:
 def industry_real_wage_growth(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Each industry's yearly wage growth deflated by the food price index."""
     return real_wage_growth(_panel(spark, data_dir, country))
+
+
+def wage_growth_beside_peers(panel: DataFrame, peer_comparison: DataFrame) -> DataFrame:
+    """Home mean-wage growth per consecutive panel years beside home and peer GDP growth.
+
+    ``peer_comparison`` has the rows of :func:`home_vs_peer_growth`. The wage
+    side is the study's mean wage over industries, unrounded; the gap is wage
+    growth minus the peers' median GDP growth, in percentage points.
+    """
+    wages = next_year_pairs(mean_wage_by_year(panel), [], ["mean_wage"]).select(
+        F.col("year_to").alias("year"), growth_pct("mean_wage_from", "mean_wage_to").alias("wage_growth_pct"))
+    rows = wages.join(peer_comparison, "year", "left")
+    return rows.select(
+        "year", "wage_growth_pct", F.col("home_growth_pct").alias("home_gdp_growth_pct"),
+        F.col("peer_median_pct").alias("peer_median_gdp_growth_pct"),
+        F.coalesce("n_peers", F.lit(0)).cast("long").alias("n_peers"),
+        (F.col("wage_growth_pct") - F.col("peer_median_pct")).alias("wage_vs_peer_gdp_pp"))
+
+
+def wage_growth_vs_peer_gdp(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY,
+                            continent: str = "Europe") -> DataFrame:
+    """Home wage growth per consecutive panel years against the peers' median GDP growth.
+
+    Puts the question whether wages follow GDP beside the neighbours' economies:
+    a wage rise in a year when the whole region grew says less than one
+    against a stalled region.
+    """
+    peers = home_vs_peer_growth(peer_growth(peer_rows(Sources(spark, data_dir), country, continent)), country)
+    return wage_growth_beside_peers(_panel(spark, data_dir, country), peers)
