@@ -53,3 +53,19 @@ def test_hot_food_spreads_over_the_dedupe_shuffle(spark, small_dir):
     exchanges = [s for s in text.split("\n\n") if s.lstrip("(0123456789) ").startswith("Exchange")]
     keys = [next(line for line in s.splitlines() if line.startswith("Arguments")) for s in exchanges]
     assert any("hashpartitioning(obs_id" in k for k in keys), keys
+
+
+def final_plan(df) -> str:
+    """The adaptive plan as it ran, without the initial plan printed after it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("query", [prices.food_price_volatility, prices.top_price_rises,
+                                   prices.regional_price_changes, wages.wage_decline_streaks],
+                         ids=lambda q: q.__name__)
+def test_consecutive_year_pairs_read_the_facts_once(spark, small_dir, query):
+    """Both sides of the year-to-next-year self-join share one shuffled series."""
+    plan = final_plan(query(spark, small_dir))
+    assert plan.count("food_prices.parquet") + plan.count("payroll.parquet") == 1, plan
+    assert "ReusedExchange" in plan

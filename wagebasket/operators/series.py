@@ -21,12 +21,25 @@ def next_year_pairs(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     An equi-join on the keys and ``year + 1``, so a missing year is never
     bridged and keys that repeat within a year pair crosswise. Output columns:
     the keys, ``year_from``, ``year_to`` and ``<value>_from`` / ``<value>_to``.
+
+    Both sides are projections of one filtered input and the year is matched
+    null-safely (NULL years are removed first, so nothing else changes). The
+    optimizer then infers the same filters for both sides, and the shuffle
+    that builds the series runs once and is reused by the other side.
     """
-    before = df.select(*keys, F.col(year).alias("year_from"),
-                       *[F.col(v).alias(f"{v}_from") for v in values])
-    after = df.select(*keys, (F.col(year) - 1).alias("year_from"), F.col(year).alias("year_to"),
-                      *[F.col(v).alias(f"{v}_to") for v in values])
-    return before.join(after, [*keys, "year_from"], "inner")
+    rows = df.where(F.col(year).isNotNull())
+    before = rows.select(*keys, F.col(year).alias("year_from"),
+                         *[F.col(v).alias(f"{v}_from") for v in values])
+    after = rows.select(*[F.col(k).alias(f"_next_{k}") for k in keys],
+                        (F.col(year) - 1).alias("_next_year_from"), F.col(year).alias("year_to"),
+                        *[F.col(v).alias(f"{v}_to") for v in values])
+    same = [F.col(k) == F.col(f"_next_{k}") for k in keys]
+    same.append(F.col("year_from").eqNullSafe(F.col("_next_year_from")))
+    on = same[0]
+    for cond in same[1:]:
+        on = on & cond
+    return before.join(after, on, "inner").select(
+        *keys, "year_from", *[f"{v}_from" for v in values], "year_to", *[f"{v}_to" for v in values])
 
 
 def first_and_last(df: DataFrame, keys: Sequence[str], value: str,
