@@ -182,13 +182,21 @@ def wage_inequality_across_industries(spark: SparkSession, data_dir: str) -> Dat
 
 
 def fte_vs_headcount_wage_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wage per full-time equivalent against wage per head, per industry and year."""
+    """Wage per full-time equivalent against wage per head, per industry and year.
+
+    One scan and one aggregation: both calculations are read together and
+    averaged side by side, so an industry and year with either kind of report
+    gets a row.
+    """
     src = Sources(spark, data_dir)
-    head = annual_wages(src.payroll, src.industry_branches, WAGE_VALUE_TYPE, PER_HEAD) \
-        .select("industry_code", "year", F.col("avg_wage").alias("wage_per_head"))
-    fte = annual_wages(src.payroll, src.industry_branches, WAGE_VALUE_TYPE, PER_FTE) \
-        .select("industry_code", "year", F.col("avg_wage").alias("wage_per_fte"))
-    both = head.join(fte, ["industry_code", "year"], "full")
+    calc = F.col("calculation_code")
+    rows = src.payroll.where((F.col("value_type_code") == WAGE_VALUE_TYPE) & calc.isin(PER_HEAD, PER_FTE)
+                             & F.col("industry_branch_code").isNotNull()) \
+        .withColumnRenamed("industry_branch_code", "industry_code") \
+        .join(known_industries(src.industry_branches), "industry_code", "left_semi")
+    both = rows.groupBy("industry_code", F.col("payroll_year").alias("year")).agg(
+        exact_mean(F.when(calc == PER_HEAD, F.col("value"))).alias("wage_per_head"),
+        exact_mean(F.when(calc == PER_FTE, F.col("value"))).alias("wage_per_fte"))
     return both.select("industry_code", "year", "wage_per_head", "wage_per_fte",
                        ratio("wage_per_fte", "wage_per_head").alias("ratio"))
 
