@@ -101,13 +101,25 @@ def regional_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_price_level_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional price level per year relative to national prices (national = 100)."""
+    """Regional price level per year relative to national prices (national = 100).
+
+    Regional and national means come from one aggregation over one read of the
+    feed (national rows are the ones without a region); a window over each
+    food and year, a handful of rows, puts the national price beside each
+    regional one.
+    """
     src = Sources(spark, data_dir)
-    reg = regional_series(src.food_prices, src.food_categories, src.price_regions) \
-        .where(F.col("avg_price").isNotNull())
-    nat = _national_p(src).where(F.col("avg_price") > 0).select("food_code", "year", F.col("avg_price").alias("p"))
-    basket = reg.join(nat, ["food_code", "year"])
-    return basket.groupBy("region_code", "region_name", "year").agg(
+    rows = src.food_prices.where(F.col("category_code").isNotNull()).select(
+        "obs_id", F.col("category_code").alias("food_code"), utc_year("date_from").alias("year"),
+        F.upper(F.trim("region_code")).alias("region"), "value").distinct() \
+        .join(known_foods(src.food_categories), "food_code", "left_semi")
+    series = rows.groupBy("food_code", "region", "year").agg(exact_mean("value").alias("avg_price"))
+    national = F.max(F.when(F.col("region").isNull(), F.col("avg_price"))).over(Window.partitionBy("food_code", "year"))
+    both = series.withColumn("p", national) \
+        .where(F.col("region").isNotNull() & F.col("avg_price").isNotNull() & (F.col("p") > 0))
+    codes = src.price_regions.select(F.col("region_code").alias("region"), F.col("name").alias("region_name")).distinct()
+    basket = both.join(codes, "region")
+    return basket.groupBy(F.col("region").alias("region_code"), "region_name", "year").agg(
         F.count("*").alias("n_foods"), (F.avg(F.col("avg_price") / F.col("p")) * 100).alias("price_level_index"))
 
 
