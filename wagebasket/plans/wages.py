@@ -202,15 +202,28 @@ def fte_vs_headcount_wage_ratio(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def economy_wide_vs_industry_wage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Economy-wide wage (reports without an industry) against the mean over industries."""
+    """Economy-wide wage (reports without an industry) against the mean over industries.
+
+    One read of the wage reports: each row is marked economy-wide (no
+    industry) or as one known industry's, wages are averaged per industry code
+    and year, and one aggregation per year takes both figures.
+    """
     src = Sources(spark, data_dir)
-    e = src.payroll.where((F.col("value_type_code") == WAGE_VALUE_TYPE) & (F.col("calculation_code") == PER_HEAD)
-                          & F.col("industry_branch_code").isNull()) \
-        .groupBy(F.col("payroll_year").alias("year")).agg(exact_mean("value").alias("economy_wide"))
-    m = _w(src).groupBy("year").agg(F.avg("avg_wage").alias("industry_mean"))
-    both = e.join(m, "year", "full")
-    return both.select("year", "economy_wide", "industry_mean",
-                       (ratio(F.col("economy_wide") - F.col("industry_mean"), "industry_mean") * 100).alias("gap_pct"))
+    known = known_industries(src.industry_branches).distinct().withColumn("_known", F.lit(True))
+    rows = src.payroll.where((F.col("value_type_code") == WAGE_VALUE_TYPE) & (F.col("calculation_code") == PER_HEAD)) \
+        .withColumnRenamed("industry_branch_code", "industry_code") \
+        .join(known, "industry_code", "left") \
+        .where(F.col("industry_code").isNull() | F.col("_known").isNotNull())
+    per_code = rows.groupBy("industry_code", F.col("payroll_year").alias("year")) \
+        .agg(exact_mean("value").alias("w"))
+    economy = F.col("industry_code").isNull()
+    both = per_code.groupBy("year").agg(
+        F.max(F.when(economy, F.col("w"))).alias("economy_wide"),
+        F.avg(F.when(~economy, F.col("w"))).alias("industry_mean"))
+    # every year left has an economy-wide or a known industry's report, so it gets its row
+    return both.select(
+        "year", "economy_wide", "industry_mean",
+        (ratio(F.col("economy_wide") - F.col("industry_mean"), "industry_mean") * 100).alias("gap_pct"))
 
 
 def wage_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
