@@ -243,29 +243,41 @@ def approx_wage_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def payroll_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data quality counts of the raw payroll reports per year."""
+    """Data quality counts of the raw payroll reports per year.
+
+    One read of the reports: rows are marked against the lookups (small,
+    de-duplicated, so a repeated lookup row cannot multiply a report), counted
+    per report with map-side partial aggregation, and the per-report counts
+    give both the row counts of the year and its superseded versions (every
+    version of a report but the current one).
+    """
     src = Sources(spark, data_dir)
     codes = src.payroll_codes.select("code").distinct()
-    industries = src.industry_branches.select(F.col("code").alias("industry_branch_code"),
-                                              F.lit(True).alias("_known_industry"))
+    industries = src.industry_branches.select(F.col("code").alias("industry_branch_code")).distinct() \
+        .withColumn("_known_industry", F.lit(True))
     p = src.payroll.join(industries, "industry_branch_code", "left")
     for c in ("value_type_code", "calculation_code", "unit_code"):
         p = p.join(codes.select(F.col("code").alias(c), F.lit(True).alias(f"_k_{c}")), c, "left")
     unknown_code = F.col("_k_value_type_code").isNull() | F.col("_k_calculation_code").isNull() \
         | F.col("_k_unit_code").isNull()
-    counts = p.groupBy(F.col("payroll_year").alias("year")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null_value"),
-        F.count_if(F.col("industry_branch_code").isNull()).alias("n_null_industry"),
-        F.count_if(F.col("industry_branch_code").isNotNull() & F.col("_known_industry").isNull())
+    reports = p.groupBy(*REPORT_KEY).agg(
+        F.count("*").alias("_versions"),
+        F.count_if(F.col("value").isNull()).alias("_null_value"),
+        F.count_if(unknown_code).alias("_unknown_code"),
+        F.max("_known_industry").alias("_known_industry"))
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("_versions")).otherwise(F.lit(0)))
+
+    return reports.groupBy(F.col("payroll_year").alias("year")).agg(
+        F.sum("_versions").alias("n_rows"),
+        F.sum("_null_value").alias("n_null_value"),
+        rows_where(F.col("industry_branch_code").isNull()).alias("n_null_industry"),
+        rows_where(F.col("industry_branch_code").isNotNull() & F.col("_known_industry").isNull())
         .alias("n_unknown_industry"),
-        F.count_if(F.col("payroll_quarter").isNull()).alias("n_null_quarter"),
-        F.count_if(unknown_code).alias("n_unknown_code"))
-    reports = src.payroll.groupBy(*REPORT_KEY).agg(F.count("*").alias("_versions")) \
-        .groupBy(F.col("payroll_year").alias("year")).agg(F.sum(F.col("_versions") - 1).alias("n_superseded"))
-    return counts.join(reports, "year", "left").select(
-        "year", "n_rows", "n_null_value", "n_null_industry", "n_unknown_industry", "n_null_quarter", "n_unknown_code",
-        F.coalesce("n_superseded", F.lit(0)).cast("long").alias("n_superseded"))
+        rows_where(F.col("payroll_quarter").isNull()).alias("n_null_quarter"),
+        F.sum("_unknown_code").alias("n_unknown_code"),
+        F.sum(F.col("_versions") - 1).alias("n_superseded"))
 
 
 def payroll_reporter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
