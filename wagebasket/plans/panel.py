@@ -10,7 +10,7 @@ aggregations of :mod:`wagebasket.plans.observations`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.functions.expressions import equals_ignoring_case
@@ -118,17 +118,17 @@ def panel_completeness(spark: SparkSession, data_dir: str, country: str = HOME_C
 def missing_series_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap years inside each food price series and each industry wage series.
 
-    Each series' missing years are generated from its first and last year and
-    anti-joined with the years it has, so the work is per series and year.
+    One pass over the series: each year is compared with the series' previous
+    year, and the years between two present years are the missing ones. The
+    window holds one series per partition key, one row per year.
     """
     src = Sources(spark, data_dir)
     foods = national_annual_prices(src.food_prices, src.food_categories).select(
         F.lit("food").alias("series_kind"), F.col("food_code").cast("string").alias("series_code"), "year")
     inds = annual_wages(src.payroll, src.industry_branches).select(
         F.lit("industry").alias("series_kind"), F.col("industry_code").alias("series_code"), "year")
-    years = foods.unionByName(inds)
-    spans = years.groupBy("series_kind", "series_code").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    inner = spans.where(F.col("hi") - F.col("lo") > 1).select(
-        "series_kind", "series_code", F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("year"))
-    return inner.join(years, ["series_kind", "series_code", "year"], "left_anti") \
-        .withColumnRenamed("year", "missing_year")
+    years = foods.unionByName(inds).where(F.col("year").isNotNull())
+    by_series = Window.partitionBy("series_kind", "series_code").orderBy("year")
+    steps = years.withColumn("_prev", F.lag("year").over(by_series)).where(F.col("year") - F.col("_prev") > 1)
+    return steps.select("series_kind", "series_code",
+                        F.explode(F.sequence(F.col("_prev") + 1, F.col("year") - 1)).alias("missing_year"))
