@@ -69,3 +69,13 @@ def test_consecutive_year_pairs_read_the_facts_once(spark, small_dir, query):
     plan = final_plan(query(spark, small_dir))
     assert plan.count("food_prices.parquet") + plan.count("payroll.parquet") == 1, plan
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("query", [wages.fte_vs_headcount_wage_ratio, wages.economy_wide_vs_industry_wage,
+                                   wages.payroll_quality_report, prices.regional_price_level_index,
+                                   panel.missing_series_years],
+                         ids=lambda q: q.__name__)
+def test_each_fact_table_is_read_once(spark, small_dir, query):
+    """Queries that need two views of a fact table take both from one read."""
+    plan = final_plan(query(spark, small_dir))
+    assert plan.count("food_prices.parquet") <= 1 and plan.count("payroll.parquet") <= 1, plan
