@@ -72,6 +72,7 @@ def test_consecutive_year_pairs_read_the_facts_once(spark, small_dir, query):
 
 
 @pytest.mark.parametrize("query", [wages.fte_vs_headcount_wage_ratio, wages.economy_wide_vs_industry_wage,
+                                   wages.headcount_weighted_wage,
                                    wages.payroll_quality_report, prices.regional_price_level_index,
                                    panel.missing_series_years],
                          ids=lambda q: q.__name__)

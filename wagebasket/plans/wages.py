@@ -94,11 +94,35 @@ def industry_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headcount_weighted_wage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly wage weighted by industry headcount, beside the unweighted mean."""
+    """Yearly wage weighted by industry headcount, beside the unweighted mean.
+
+    One read of the reports. Wage and headcount reports are aggregated per
+    report together: wages keep the exact sum and count of every version,
+    headcounts the value of the current version. Per industry and year the
+    wage is the exact mean and the headcount the mean over quarters of the
+    summed current values, as in :func:`headcounts`.
+    """
     src = Sources(spark, data_dir)
-    h = headcounts(headcount_reports(src.payroll), src.industry_branches).where(F.col("employees") > 0)
-    rows = _w(src).where(F.col("avg_wage").isNotNull()).join(h, ["industry_code", "year"])
-    return rows.groupBy("year").agg(
+    kind = F.col("value_type_code")
+    rows = src.payroll.where(kind.isin(WAGE_VALUE_TYPE, HEADCOUNT_VALUE_TYPE) & (F.col("calculation_code") == PER_HEAD)
+                             & F.col("industry_branch_code").isNotNull()) \
+        .join(known_industries(src.industry_branches).withColumnRenamed("industry_code", "industry_branch_code"),
+              "industry_branch_code", "left_semi")
+    is_wage = kind == WAGE_VALUE_TYPE
+    reports = rows.groupBy(*REPORT_KEY).agg(
+        F.sum(F.when(is_wage, F.col("value"))).alias("_wage_sum"),
+        F.count(F.when(is_wage, F.col("value"))).alias("_wage_n"),
+        F.max_by(F.col("value"), F.struct("reported_at", "payroll_id")).alias("_current"))
+    head = ~is_wage & F.col("_current").isNotNull()
+    quarters = reports.groupBy(F.col("industry_branch_code").alias("industry_code"),
+                               F.col("payroll_year").alias("year"), "payroll_quarter").agg(
+        F.sum("_wage_sum").alias("_wage_sum"), F.sum("_wage_n").alias("_wage_n"),
+        F.sum(F.when(head, F.col("_current"))).alias("h"))
+    per_industry = quarters.groupBy("industry_code", "year").agg(
+        ratio(F.sum("_wage_sum"), F.sum("_wage_n")).alias("avg_wage"),
+        F.avg(F.when(F.col("payroll_quarter").isNotNull(), F.col("h").cast("double"))).alias("employees"))
+    counted = per_industry.where(F.col("avg_wage").isNotNull() & (F.col("employees") > 0))
+    return counted.groupBy("year").agg(
         F.count("*").alias("n_industries"),
         (F.sum(F.col("avg_wage") * F.col("employees")) / F.sum("employees")).alias("weighted_wage"),
         F.avg("avg_wage").alias("unweighted_wage"))
