@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.functions.expressions import utc_year
+from wagebasket.functions.expressions import exact_mean, utc_year
 from wagebasket.plans.observations import known_foods, wage_reports
-from wagebasket.plans.panel import HOME_COUNTRY, PANEL_COLUMNS, build_panel
+from wagebasket.plans.panel import HOME_COUNTRY, PANEL_COLUMNS, build_panel, home_gdp, panel_from_series
 from wagebasket.sources.tables import Sources, fresh_folder, table_root
 
 PANEL_KEY = ["year", "food_code", "industry_code"]
@@ -62,11 +62,55 @@ def panel_as_of_snapshot(spark: SparkSession, data_dir: str, as_of: str = "2016-
     return panel_as_of(Sources(spark, data_dir), as_of, country)
 
 
+def panels_at_two_moments(src: Sources, as_of_a: str | dt.datetime, as_of_b: str | dt.datetime,
+                          country: str = HOME_COUNTRY) -> tuple[DataFrame, DataFrame]:
+    """The panels at two moments from one read and one aggregation of each fact table.
+
+    An observation (a distinct obs_id, food, year and value) is known from the
+    earliest arrival of any of its rows, so keeping it at a moment is the same
+    as filtering the rows by arrival and then removing copies. Each series is
+    aggregated once with a mean per moment; a series row exists at a moment
+    when one of its rows had arrived by then.
+    """
+    a, b = _instant(as_of_a), _instant(as_of_b)
+    obs = src.food_prices.where(F.col("region_code").isNull() & F.col("category_code").isNotNull()) \
+        .groupBy("obs_id", F.col("category_code").alias("food_code"), utc_year("date_from").alias("year"), "value") \
+        .agg(F.min("recorded_at").alias("known_from")) \
+        .join(known_foods(src.food_categories), "food_code", "left_semi")
+    wages = wage_reports(src.payroll, src.industry_branches) \
+        .select("industry_code", F.col("payroll_year").alias("year"), "value", F.col("reported_at").alias("known_from"))
+
+    def by_moment(rows: DataFrame, keys: list[str]) -> DataFrame:
+        parts = []
+        for tag, moment in (("a", a), ("b", b)):
+            known = F.col("known_from") <= moment
+            parts += [exact_mean(F.when(known, F.col("value"))).alias(f"mean_{tag}"),
+                      F.count(F.when(known, F.lit(1))).alias(f"n_{tag}")]
+        return rows.groupBy(*keys).agg(*parts)
+
+    prices, wage_series = by_moment(obs, ["food_code", "year"]), by_moment(wages, ["industry_code", "year"])
+    foods = src.food_categories.select(F.col("code").alias("food_code"), F.col("name").alias("food_name"),
+                                       F.col("price_value").alias("unit_size"), F.col("price_unit").alias("unit"))
+    industries = src.industry_branches.select(F.col("code").alias("industry_code"), F.col("name").alias("industry_name"))
+    gdp = home_gdp(src.economies, country)
+
+    def panel_at(tag: str) -> DataFrame:
+        p = prices.where(F.col(f"n_{tag}") > 0).select("food_code", "year", F.col(f"mean_{tag}").alias("avg_price")) \
+            .join(foods, "food_code")
+        w = wage_series.where(F.col(f"n_{tag}") > 0) \
+            .select("industry_code", "year", F.col(f"mean_{tag}").alias("avg_wage")).join(industries, "industry_code")
+        return panel_from_series(p, w, gdp)
+
+    return panel_at("a"), panel_at("b")
+
+
 def panel_restatement_diff(spark: SparkSession, data_dir: str, as_of_a: str = "2012-01-01T00:00:00",
                            as_of_b: str = "2020-01-01T00:00:00", country: str = HOME_COUNTRY) -> DataFrame:
-    """Panel rows added, removed or changed between two as-of moments."""
-    src = Sources(spark, data_dir)
-    return panel_diff(panel_as_of(src, as_of_a, country), panel_as_of(src, as_of_b, country))
+    """Panel rows added, removed or changed between two as-of moments.
+
+    Both panels come from one read of each fact table (:func:`panels_at_two_moments`).
+    """
+    return panel_diff(*panels_at_two_moments(Sources(spark, data_dir), as_of_a, as_of_b, country))
 
 
 def affected_years(src: Sources, new_prices: DataFrame, new_payroll: DataFrame) -> DataFrame:
