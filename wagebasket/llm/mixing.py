@@ -91,7 +91,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for j in {waiting, i} - set(left):
                     part[j] = float(round(part[j]))
                 waiting = left[0] if left else None
-        table = table.set_column(table.schema.get_field_index("part"), "part", pa.array(part, pa.float64()))
+        column = table.schema.get_field_index("part")
+        table = table.set_column(column, table.schema.field(column), pa.array(part, pa.float64()))
         held = None
         if waiting is not None and blocks[waiting] == blocks[-1]:
             held = table.slice(waiting, 1).to_batches()[0]
