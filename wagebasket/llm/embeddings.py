@@ -27,7 +27,7 @@ from wagebasket.sources.tables import materialize
 
 LIST_SIZE = 6
 CELL_SIZE = 128
-BLOCK_SIZE = 512
+BLOCK_SIZE = 128
 DIRECTIONS = 4
 AUDITED = 1000
 RECALL = 0.98

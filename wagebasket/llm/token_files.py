@@ -53,13 +53,19 @@ class WordTokenizer:
         self.opens = np.zeros(max(names.values()) + 1, bool)  # ids whose text starts with a space
         self.opens[[i for name, i in names.items() if name.startswith("Ġ")]] = True
         self.words = _Words()
+        self.ends = {sign: self._encode([sign])[0].tobytes() for sign in ".,"}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> dict[str, bytes]:
-        """Ids of " " + word for each new word, by encoding many in one text and cutting before each space."""
-        plain = [w for w in new if " " not in w]
+        """Ids of " " + word for each new word, by encoding many in one text and cutting before each space.
+
+        A full stop or comma after letters is a piece of its own, so such words share their letters' ids.
+        """
+        ended = [w for w in new if w[-1:] in self.ends and w[:-1].isalpha()]
+        stems = {w[:-1] for w in ended}.difference(self.words)
+        plain = list(stems.union(w for w in set(new).difference(ended) if " " not in w))
         learned = {}
         for at in range(0, len(plain), 20000):
             words = plain[at:at + 20000]
@@ -67,6 +73,8 @@ class WordTokenizer:
             cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
             data = ids.tobytes()
             learned.update(zip(words, [data[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())], strict=True))
+        for w in ended:
+            learned[w] = (learned.get(w[:-1]) or self.words[w[:-1]]) + self.ends[w[-1]]
         rest = [w for w in new if " " in w]
         learned.update(zip(rest, [i.tobytes() for i in self._encode([" " + w for w in rest])]))
         return learned
