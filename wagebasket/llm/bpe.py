@@ -79,9 +79,18 @@ class BytePairs:
         self.bytes = {rank: piece for piece, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
         self.words: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def _pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(i for piece in self.pattern.findall(text) for i in merge(piece.encode("utf-8"), self.ranks))
+        ids = []
+        for piece in self.pattern.findall(text):
+            known = self.pieces.get(piece)
+            if known is None:
+                known = merge(piece.encode("utf-8"), self.ranks)
+                if len(self.pieces) < REMEMBERED_WORDS:
+                    self.pieces[piece] = known
+            ids += known
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without special tokens. Frequent words are merged once and remembered."""
