@@ -82,3 +82,55 @@ def test_loaders_account_for_every_input_row(spark, small_dir, scratch_dir):
     payroll_clean = loading.load_payroll_records(spark, small_dir, table_dir=scratch_dir)
     payroll_bad = spark.read.parquet(f"{scratch_dir}/payroll_records_quarantine")
     assert payroll_clean.count() + payroll_bad.count() == src.payroll.count()
+
+
+def test_facts_after_a_default_refresh_are_not_lost(spark, small_dir, tmp_path):
+    """Refresh with defaults, let the other half of the facts arrive, refresh again: the full panel."""
+    import datetime as dt
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from wagebasket.plans.panel import build_panel
+    from wagebasket.plans.revisions import initialize_panel_state, refresh_panel_state
+
+    full, state, growing = Sources(spark, small_dir), str(tmp_path / "state"), tmp_path / "data"
+    growing.mkdir()
+    for table in Path(small_dir).glob("*.parquet"):
+        if table.stem not in ("food_prices", "payroll"):
+            (growing / table.name).symlink_to(table)
+    cut = F.lit(dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc))
+    facts = {"food_prices": "recorded_at", "payroll": "reported_at"}
+    for name, arrival in facts.items():
+        getattr(full, name).where(F.col(arrival) < cut).write.parquet(str(growing / f"{name}.parquet"))
+    src = Sources(spark, str(growing))
+    initialize_panel_state(src, state, "2010-01-01")
+    refresh_panel_state(src, state)
+    for name, arrival in facts.items():
+        getattr(full, name).where(F.col(arrival) >= cut).write.mode("append").parquet(str(growing / f"{name}.parquet"))
+    assert _rows(refresh_panel_state(src, state)) == _rows(build_panel(full))
+
+
+def test_moments_are_read_in_every_form():
+    import datetime as dt
+
+    from wagebasket.plans.revisions import parse_instant
+
+    utc = dt.timezone.utc
+    assert parse_instant("2016-01-01") == dt.datetime(2016, 1, 1, tzinfo=utc)
+    assert parse_instant("2016-01-01T00:00:00-05:00") == dt.datetime(2016, 1, 1, 5, tzinfo=utc)
+    assert parse_instant("2016-01-01T00:00:00Z") == parse_instant(dt.datetime(2016, 1, 1))
+    assert parse_instant(dt.datetime(2016, 1, 1, tzinfo=utc)) == dt.datetime(2016, 1, 1, tzinfo=utc)
+
+
+def test_study_passes_options_on_and_keeps_the_order(spark, small_dir, scratch_dir):
+    from wagebasket.plans import questions, report
+
+    results = report.run_study(spark, small_dir, table_dir=scratch_dir, order_by="year", base="previous", min_gap_pp=1.0)
+    for name, single in (
+            ("wage_declines_by_industry", questions.wage_declines_by_industry(spark, small_dir)),
+            ("slowest_rising_foods", questions.slowest_rising_foods(spark, small_dir)),
+            ("gdp_wage_price_changes", questions.gdp_wage_price_changes(spark, small_dir, order_by="year", base="previous"))):
+        assert results[name].collect() == single.collect(), name
+    outpacing = questions.prices_outpacing_wages(spark, small_dir, min_gap_pp=1.0)
+    assert _rows(results["prices_outpacing_wages"]) == _rows(outpacing)

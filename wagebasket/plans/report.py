@@ -10,6 +10,8 @@ panel, which also cuts the lineage back to the raw facts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,22 @@ from wagebasket.plans.panel import HOME_COUNTRY, build_panel, panel_years
 from wagebasket.sources.tables import Sources, replace_table, replace_view, table_root
 
 
+def replace_answer(df: DataFrame, path: str) -> DataFrame:
+    """Store a sorted answer with each row's position, and read it back in that order."""
+    stored = replace_table(df.withColumn("position", F.monotonically_increasing_id()), path)
+    return stored.orderBy("position").drop("position")
+
+
 def run_study(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, continent: str = "Europe",
-              table_dir: str | None = None) -> dict[str, DataFrame]:
-    """Run the study; returns every result by name (tables read back from storage)."""
+              table_dir: str | None = None, foods: Sequence[str] = questions.DEFAULT_FOODS,
+              first_year: int | None = None, last_year: int | None = None, min_gap_pp: float = 0.0,
+              order_by: str = "avg_wage", base: str = "current") -> dict[str, DataFrame]:
+    """Run the study; returns every result by name (tables read back from storage, in their order).
+
+    The options are those of the single questions: foods and years of the
+    purchasing power, the least gap of prices outpacing wages, and the order and
+    base of the GDP comparison.
+    """
     src = Sources(spark, data_dir)
     root = f"{table_root(spark, table_dir)}/study"
     panel = replace_table(build_panel(src, country), f"{root}/affordability_panel")
@@ -29,15 +44,15 @@ def run_study(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, c
                           f"{root}/peer_economies")
     changes = replace_view(questions.price_changes(panel), "food_price_changes")
     summary = questions.yearly_summary(panel)
-    lagged = replace_view(questions.lagged_indicators(summary), "gdp_wage_price_lagged")
+    lagged = replace_view(questions.lagged_indicators(summary, order_by), "gdp_wage_price_lagged")
     answers = {
         "wage_declines_by_industry": questions.wage_declines(panel),
-        "purchasing_power_first_last": questions.purchasing_power(panel),
+        "purchasing_power_first_last": questions.purchasing_power(panel, foods, first_year, last_year),
         "slowest_rising_foods": questions.slowest_rising(changes),
-        "prices_outpacing_wages": questions.prices_outpacing(summary),
-        "gdp_wage_price_changes": questions.indicator_changes(lagged),
+        "prices_outpacing_wages": questions.prices_outpacing(summary, min_gap_pp),
+        "gdp_wage_price_changes": questions.indicator_changes(lagged, base),
     }
-    stored = {name: replace_table(df, f"{root}/{name}") for name, df in answers.items()}
+    stored = {name: replace_answer(df, f"{root}/{name}") for name, df in answers.items()}
     return {
         "build_affordability_panel": panel,
         "build_peer_economies_table": sort_peers(peers),
@@ -48,9 +63,9 @@ def run_study(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, c
 
 
 def affordability_report_run(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY,
-                             continent: str = "Europe", table_dir: str | None = None) -> DataFrame:
-    """Run the whole study and return one row per result with its row count."""
-    results = run_study(spark, data_dir, country, continent, table_dir)
+                             continent: str = "Europe", table_dir: str | None = None, **options) -> DataFrame:
+    """Run the whole study and return one row per result with its row count; options as in :func:`run_study`."""
+    results = run_study(spark, data_dir, country, continent, table_dir, **options)
     counts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("result"), "row_count")
               for name, df in results.items()]
     out = counts[0]

@@ -23,19 +23,16 @@ from wagebasket.sources.tables import Sources, fresh_folder, table_root
 PANEL_KEY = ["year", "food_code", "industry_code"]
 
 
-def _instant(ts: str | dt.datetime) -> F.Column:
-    """A timestamp literal; naive strings and datetimes are read as UTC."""
-    if isinstance(ts, dt.datetime):
-        if ts.tzinfo is None:
-            ts = ts.replace(tzinfo=dt.timezone.utc)
-        ts = ts.isoformat()
-    text = ts if ("+" in ts[10:] or ts.endswith("Z")) else f"{ts}+00:00"
-    return F.to_timestamp(F.lit(text))
+def parse_instant(ts: str | dt.datetime) -> dt.datetime:
+    """A moment from a datetime or ISO text: date only, any offset, or Z; without an offset it is UTC."""
+    if isinstance(ts, str):
+        ts = dt.datetime.fromisoformat(ts)
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
 def panel_as_of(src: Sources, as_of: str | dt.datetime, country: str = HOME_COUNTRY) -> DataFrame:
     """The panel from facts that had arrived by ``as_of`` (inclusive); lookups in full."""
-    moment = _instant(as_of)
+    moment = F.lit(parse_instant(as_of))
     return build_panel(src, country,
                        prices=src.food_prices.where(F.col("recorded_at") <= moment),
                        payroll=src.payroll.where(F.col("reported_at") <= moment))
@@ -72,7 +69,7 @@ def panels_at_two_moments(src: Sources, as_of_a: str | dt.datetime, as_of_b: str
     aggregated once with a mean per moment; a series row exists at a moment
     when one of its rows had arrived by then.
     """
-    a, b = _instant(as_of_a), _instant(as_of_b)
+    a, b = F.lit(parse_instant(as_of_a)), F.lit(parse_instant(as_of_b))
     obs = src.food_prices.where(F.col("region_code").isNull() & F.col("category_code").isNotNull()) \
         .groupBy("obs_id", F.col("category_code").alias("food_code"), utc_year("date_from").alias("year"), "value") \
         .agg(F.min("recorded_at").alias("known_from")) \
@@ -149,22 +146,28 @@ def refresh_panel(src: Sources, stored: DataFrame, new_prices: DataFrame, new_pa
 
 # ---------------------------------------------------------------- stored state for incremental refresh
 
-OPEN_END = 2**63 - 1
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _micros(ts: str | dt.datetime | None) -> int:
-    if ts is None:
-        return OPEN_END
-    if isinstance(ts, str):
-        ts = dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int((ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+def _moment(micros: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
+def _micros(ts: str | dt.datetime) -> int:
+    return (parse_instant(ts) - EPOCH) // dt.timedelta(microseconds=1)
 
 
-def _arrived(df: DataFrame, column: str, lo: int, hi: int) -> DataFrame:
-    t = F.unix_micros(column)
-    return df.where((t >= F.lit(lo)) & (t < F.lit(hi)))
+def _arrived(df: DataFrame, column: str, lo: int | None, hi: int) -> DataFrame:
+    """Rows that arrived from ``lo`` (inclusive) to ``hi`` (exclusive), by literals that the scan can use."""
+    df = df.where(F.col(column) < F.lit(_moment(hi)))
+    return df if lo is None else df.where(F.col(column) >= F.lit(_moment(lo)))
+
+
+def _after_latest_arrival(src: Sources, lo: int) -> int:
+    """The first moment after every fact that is there now, at least ``lo``."""
+    latest = [df.agg(F.max(F.unix_micros(column))).first()[0]
+              for df, column in ((src.food_prices, "recorded_at"), (src.payroll, "reported_at"))]
+    return max([lo, *(micros + 1 for micros in latest if micros is not None)])
 
 
 def _panel_path(state_dir: str, until: int) -> str:
@@ -189,8 +192,8 @@ def initialize_panel_state(src: Sources, state_dir: str, until: str | dt.datetim
                            country: str = HOME_COUNTRY) -> DataFrame:
     """Store the panel of facts that arrived before ``until`` and record that moment."""
     hi = _micros(until)
-    panel = build_panel(src, country, prices=_arrived(src.food_prices, "recorded_at", 0 - OPEN_END, hi),
-                        payroll=_arrived(src.payroll, "reported_at", 0 - OPEN_END, hi))
+    panel = build_panel(src, country, prices=_arrived(src.food_prices, "recorded_at", None, hi),
+                        payroll=_arrived(src.payroll, "reported_at", None, hi))
     path = _panel_path(state_dir, hi)
     panel.write.mode("overwrite").parquet(path)
     _record(src.spark, state_dir, hi)
@@ -201,19 +204,21 @@ def refresh_panel_state(src: Sources, state_dir: str, until: str | dt.datetime |
                         country: str = HOME_COUNTRY) -> DataFrame:
     """Fold facts that arrived since the last refresh (up to ``until``, default all) into the panel.
 
+    Without ``until`` the latest arrival read is recorded, so facts that come
+    later are found by the next refresh.
     Writes the new panel under its own ``until`` folder, reading the previous
     one, then records the new moment. A stopped or repeated refresh rewrites
     the same folder with the same rows, so it is idempotent.
     """
     spark = src.spark
     lo = processed_until(spark, state_dir)
-    hi = _micros(until)
+    hi = _after_latest_arrival(src, lo) if until is None else _micros(until)
     if hi <= lo:
         return stored_panel(spark, state_dir)
     new_prices = _arrived(src.food_prices, "recorded_at", lo, hi)
     new_payroll = _arrived(src.payroll, "reported_at", lo, hi)
-    known_prices = _arrived(src.food_prices, "recorded_at", 0 - OPEN_END, hi)
-    known_payroll = _arrived(src.payroll, "reported_at", 0 - OPEN_END, hi)
+    known_prices = _arrived(src.food_prices, "recorded_at", None, hi)
+    known_payroll = _arrived(src.payroll, "reported_at", None, hi)
     refreshed = refresh_panel(src, spark.read.parquet(_panel_path(state_dir, lo)), new_prices, new_payroll,
                               known_prices, known_payroll, country)
     path = _panel_path(state_dir, hi)

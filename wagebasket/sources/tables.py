@@ -69,20 +69,27 @@ class Sources:
 
 
 def table_root(spark: SparkSession, root: str | None = None) -> str:
-    """Folder under which derived tables are stored.
+    """Folder under which derived tables are stored; on a cluster it must be shared storage.
 
-    On a cluster this must be shared storage, which is what
-    ``spark.checkpoint.dir`` and ``spark.sql.warehouse.dir`` name.
+    ``root``, else ``spark.checkpoint.dir``, else the context's checkpoint
+    folder, else the warehouse. The warehouse is a folder of the machine unless it
+    was set, so a cluster refuses a local one.
     """
     if root:
         return root.rstrip("/")
-    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint_dir:
-        return checkpoint_dir.rstrip("/") + "/wagebasket"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/") + "/wagebasket"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if is_machine_local(warehouse) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
     return warehouse.rstrip("/") + "/wagebasket"
 
 
+def is_machine_local(path: str) -> bool:
+    return path.startswith(("file:", "/")) or ":" not in path
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` at ``path``, replacing the earlier table whole.
 

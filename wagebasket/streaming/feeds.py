@@ -3,7 +3,7 @@
 Each job reads Parquet files as they land in a source folder, keeps its state
 in a checkpoint folder and writes results to tables beside it. All runs use
 ``availableNow`` triggers: they process what has landed, in micro-batches of
-``files_per_trigger`` files, and stop; starting again with the same work folder
+at most ``bytes_per_trigger`` (default: everything at once), and stop; starting again with the same work folder
 resumes from the checkpoint, so a stop at any point neither loses nor repeats
 rows.
 
@@ -17,20 +17,22 @@ feed arrives less disordered than that delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagebasket.functions.expressions import ratio, utc_year
+from wagebasket.functions.expressions import MICROS_PER_DAY, ratio, utc_year
 from wagebasket.plans.observations import PER_HEAD, WAGE_VALUE_TYPE
 from wagebasket.plans.wages import PAYROLL_COLUMNS, REPORT_KEY, current_versions
 from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
 from wagebasket.sources.tables import Sources
 
 
-def read_feed(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, schema, bytes_per_trigger: str | None = None) -> DataFrame:
     """Stream Parquet files landing in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").parquet(source_dir))
+    stream = spark.readStream.schema(schema).option("latestFirst", "false")
+    if bytes_per_trigger:
+        stream = stream.option("maxBytesPerTrigger", bytes_per_trigger)
+    return stream.parquet(source_dir)
 
 
 def _dedupe_observations(stream: DataFrame, dedupe_within: str | None) -> DataFrame:
@@ -45,7 +47,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_annual_prices(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
-                         files_per_trigger: int = 1, dedupe_within: str | None = None) -> DataFrame:
+                         bytes_per_trigger: str | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Keep national annual prices per food current as the feed lands.
 
     State: distinct national observations and a running (sum, count) per food
@@ -55,7 +57,7 @@ def stream_annual_prices(spark: SparkSession, source_dir: str, data_dir: str, wo
     """
     names = Sources(spark, data_dir).food_categories.select(F.col("code").alias("food_code"),
                                                             F.col("name").alias("food_name"))
-    feed = read_feed(spark, source_dir, FOOD_PRICES, files_per_trigger)
+    feed = read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger)
     national = feed.where(F.col("region_code").isNull() & F.col("category_code").isNotNull())
     totals = _dedupe_observations(national, dedupe_within).groupBy(
         F.col("category_code").alias("food_code"), utc_year("date_from").alias("year")
@@ -72,7 +74,7 @@ def stream_annual_prices(spark: SparkSession, source_dir: str, data_dir: str, wo
 
 
 def stream_annual_wages(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        bytes_per_trigger: str | None = None) -> DataFrame:
     """Keep annual wages per industry current as payroll reports land.
 
     Every report version counts. State: a running (sum, count) per industry
@@ -80,7 +82,7 @@ def stream_annual_wages(spark: SparkSession, source_dir: str, data_dir: str, wor
     """
     names = Sources(spark, data_dir).industry_branches.select(F.col("code").alias("industry_code"),
                                                               F.col("name").alias("industry_name"))
-    feed = read_feed(spark, source_dir, PAYROLL, files_per_trigger)
+    feed = read_feed(spark, source_dir, PAYROLL, bytes_per_trigger)
     wages = feed.where((F.col("value_type_code") == WAGE_VALUE_TYPE) & (F.col("calculation_code") == PER_HEAD)
                        & F.col("industry_branch_code").isNotNull())
     totals = wages.groupBy(F.col("industry_branch_code").alias("industry_code"),
@@ -97,14 +99,14 @@ def stream_annual_wages(spark: SparkSession, source_dir: str, data_dir: str, wor
     return spark.read.parquet(table)
 
 
-def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
+def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str, bytes_per_trigger: str | None = None,
                             dedupe_within: str | None = None) -> DataFrame:
     """Append each observation of the feed once to a raw Parquet table.
 
     The file sink commits each micro-batch through its metadata log, so a
     restarted run neither loses nor duplicates rows. Returns the sink.
     """
-    feed = read_feed(spark, source_dir, FOOD_PRICES, files_per_trigger)
+    feed = read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger)
     sink = f"{work_dir}/observations"
     _run(_dedupe_observations(feed, dedupe_within).writeStream.format("parquet").outputMode("append")
          .option("path", sink), f"{work_dir}/checkpoint")
@@ -112,7 +114,7 @@ def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str,
 
 
 def stream_report_versions(spark: SparkSession, source_dir: str, work_dir: str,
-                           files_per_trigger: int = 1) -> DataFrame:
+                           bytes_per_trigger: str | None = None) -> DataFrame:
     """Merge payroll reports into a current-version table as they land.
 
     The state store keeps the latest version per report key (latest
@@ -121,7 +123,7 @@ def stream_report_versions(spark: SparkSession, source_dir: str, work_dir: str,
     batch folder, replacing that folder on a retry; the table is the latest
     version per key over those folders. Returns the merged table.
     """
-    feed = read_feed(spark, source_dir, PAYROLL, files_per_trigger)
+    feed = read_feed(spark, source_dir, PAYROLL, bytes_per_trigger)
     row = F.struct(*[F.col(c) for c in PAYROLL_COLUMNS])
     latest = feed.groupBy(*REPORT_KEY).agg(F.max_by(row, F.struct("reported_at", "payroll_id")).alias("_row"))
     changes = f"{work_dir}/changes"
@@ -141,36 +143,36 @@ def merged_report_versions(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
-                                         lateness: str = "28 days", files_per_trigger: int = 1) -> DataFrame:
+                                         lateness: str = "28 days", bytes_per_trigger: str | None = None) -> DataFrame:
     """Weekly national prices per food from on-time rows; rows behind the watermark go to quarantine.
 
-    Event time is ``date_from`` (the collection week). The watermark of a
-    micro-batch is the latest week seen in earlier micro-batches minus
-    ``lateness`` (Spark's rule); it is kept explicitly because Spark drops rows
-    behind its own watermark silently and not always. Each distinct national
-    observation is either on time, and added to its food and week, or behind
-    the watermark, and kept in ``<work_dir>/late`` with the watermark it missed
-    for reprocessing; never both. Every micro-batch writes its own folders,
-    replaced on a retry. Returns the weekly table: food_code, week_start,
-    avg_price, n_obs.
+    Event time is ``date_from`` (the collection week). The watermark of a row is
+    the latest week of all rows that arrived on earlier days minus ``lateness``,
+    so it does not depend on how the feed is cut into micro-batches, as long as
+    days land in order. It is kept explicitly because Spark drops rows behind its
+    own watermark silently and not always. Each distinct national observation is
+    either on time, and added to its food and week, or behind the watermark, and
+    kept in ``<work_dir>/late`` with the watermark it missed for reprocessing;
+    never both. Every micro-batch writes its own folders, replaced on a retry.
+    Returns the weekly table: food_code, week_start, avg_price, n_obs.
     """
     foods = Sources(spark, data_dir).food_categories.select(F.col("code").alias("category_code"))
-    feed = read_feed(spark, source_dir, FOOD_PRICES, files_per_trigger) \
+    feed = read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger) \
         .where(F.col("region_code").isNull() & F.col("category_code").isNotNull())
     marks = f"{work_dir}/marks"
+    arrival_day = F.floor(F.unix_micros("recorded_at") / F.lit(MICROS_PER_DAY)).alias("arrival_day")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        batch.agg(F.max(F.unix_micros("date_from")).alias("max_week")) \
+        batch.groupBy(arrival_day).agg(F.max("date_from").alias("latest_week")) \
             .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
-        latest = session.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("max_week")).first()[0] \
-            if batch_id > 0 else None
-        if latest is None:
-            watermark = F.lit(None).cast("timestamp")
-        else:
-            watermark = F.timestamp_micros(F.lit(latest)) - F.expr(f"INTERVAL {lateness}")
-        marked = batch.withColumn("watermark", watermark) \
+        # one row per calendar day, so the running maximum fits one task
+        earlier_days = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+        watermarks = session.read.parquet(marks).where(F.col("batch") <= batch_id) \
+            .groupBy("arrival_day").agg(F.max("latest_week").alias("latest_week")) \
+            .select("arrival_day", (F.max("latest_week").over(earlier_days) - F.expr(f"INTERVAL {lateness}")).alias("watermark"))
+        marked = batch.withColumn("arrival_day", arrival_day).join(watermarks, "arrival_day").drop("arrival_day") \
             .withColumn("_late", F.coalesce(F.col("date_from") < F.col("watermark"), F.lit(False)))
         marked.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{work_dir}/late/batch={batch_id}")
         marked.where(~F.col("_late")).join(foods, "category_code", "left_semi") \
