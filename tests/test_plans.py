@@ -3,7 +3,7 @@ column pruning reach the Parquet scan."""
 
 import pytest
 
-from wagebasket.plans import economies, panel, prices, questions, wages
+from wagebasket.plans import economies, models, panel, prices, questions, wages
 
 QUERIES = [panel.annual_food_prices, panel.annual_industry_wages, questions.wage_declines_by_industry,
            questions.purchasing_power_first_last, questions.gdp_wage_price_changes, questions.real_wage_index,
@@ -80,3 +80,16 @@ def test_each_fact_table_is_read_once(spark, small_dir, query):
     """Queries that need two views of a fact table take both from one read."""
     plan = final_plan(query(spark, small_dir))
     assert plan.count("food_prices.parquet") <= 1 and plan.count("payroll.parquet") <= 1, plan
+
+
+@pytest.mark.parametrize("query", [models.price_anomaly_model, prices.price_outlier_flags], ids=lambda q: q.__name__)
+def test_observations_meet_small_results_without_a_shuffle_by_food(spark, small_dir, query):
+    """One food may hold a large share of the feed. With broadcasts limited to 64 KB,
+    no join deals observations out by their food."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "65536")
+    try:
+        plan = final_plan(query(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(category_code" not in plan and "hashpartitioning(food_code" not in plan

@@ -10,11 +10,13 @@
   its food (a robust scale from a quantile sketch), so a price keyed in the
   wrong unit scores far above ordinary noise. Training is a distributed
   normal-equation solve whose size depends on the number of effects, not on
-  the number of observations.
+  the number of observations; beyond 4096 effects Spark iterates instead.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.expressions import utc_date, utc_year
 from wagebasket.plans.observations import known_foods, national_annual_prices
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, materialize
 
 
 def price_paths(p: DataFrame) -> DataFrame:
@@ -42,13 +44,20 @@ def price_paths(p: DataFrame) -> DataFrame:
     return wide.fillna(1.0, subset=year_cols)
 
 
-def food_price_path_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
-    """Cluster foods whose normalised yearly national price paths move alike (k-means)."""
+def food_price_path_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11,
+                             max_iterations: int = 50) -> DataFrame:
+    """Cluster foods whose normalised yearly national price paths move alike (k-means).
+
+    Warns when the clusters have not settled within ``max_iterations``.
+    """
     src = Sources(spark, data_dir)
-    wide = price_paths(national_annual_prices(src.food_prices, src.food_categories))
+    # stored, because the pivot, the fit and the scoring each read the series
+    wide = price_paths(materialize(national_annual_prices(src.food_prices, src.food_categories), "annual_prices"))
     year_cols = [c for c in wide.columns if c != "food_code"]
     points = VectorAssembler(inputCols=year_cols, outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=max_iterations, featuresCol="features", predictionCol="cluster").fit(points)
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"price path clusters have not settled after {max_iterations} iterations", stacklevel=2)
     centers = model.clusterCenters()
     scored = model.transform(points)
     names = src.food_categories.select(F.col("code").alias("food_code"), F.col("name").alias("food_name"))
@@ -95,15 +104,19 @@ def anomaly_pipeline() -> Pipeline:
                       outputCols=["food_year_v", "region_v", "week_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["food_year_v", "region_v", "week_v"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_value", predictionCol="log_expected",
-                         regParam=1e-3, elasticNetParam=0.0, solver="normal"),
+                         regParam=1e-3, elasticNetParam=0.0, solver="auto"),
     ])
 
 
 def score_observations(model, features: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Residual-based anomaly score per observation (|residual| over its food's median |residual|)."""
+    """Residual-based anomaly score per observation (|residual| over its food's median |residual|).
+
+    The typical residuals, one row per food, are stored before the join: Spark then
+    knows their size and broadcasts them instead of shuffling observations by food.
+    """
     scored = model.transform(features).withColumn("abs_resid", F.abs(F.col("log_value") - F.col("log_expected")))
-    scale = scored.groupBy("category_code").agg(
-        F.percentile_approx("abs_resid", 0.5, accuracy).alias("typical_resid"))
+    scale = materialize(scored.groupBy("category_code").agg(
+        F.percentile_approx("abs_resid", 0.5, accuracy).alias("typical_resid")), "typical_residuals")
     return scored.join(scale, "category_code").select(
         "obs_id", "category_code", "region", "year", "week", "value",
         F.exp("log_expected").alias("expected_value"),
@@ -113,6 +126,7 @@ def score_observations(model, features: DataFrame, accuracy: int = 1000) -> Data
 def price_anomaly_model(spark: SparkSession, data_dir: str, review_score: float = 10.0) -> DataFrame:
     """Fit the price model on the feed and return observations scoring above ``review_score``."""
     src = Sources(spark, data_dir)
-    features = observation_features(src.food_prices, src.food_categories, src.price_regions)
+    features = materialize(observation_features(src.food_prices, src.food_categories, src.price_regions),
+                           "price_features")
     model = anomaly_pipeline().fit(features)
     return score_observations(model, features).where(F.col("anomaly_score") > review_score)

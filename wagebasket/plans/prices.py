@@ -169,7 +169,7 @@ def price_outlier_flags(spark: SparkSession, data_dir: str, z_max: float = 10.0)
         .where(F.col("value").isNotNull())
     keys = ["food_code", "year"]
     # both medians come from one histogram of values: the deviations of a value share its count.
-    # It is stored once, so the feed is read twice in all: for the histogram and for the flagged rows
+    # It is stored once, so the feed is read twice in all: for the histogram and for the flagged rows.
     counts = materialize(obs.groupBy(*keys, "value").agg(F.count("*").alias("cnt")), "price_value_counts")
     m = median_of_histogram(value_histogram(counts, keys, "value", weight="cnt"), keys) \
         .select(*keys, F.col("median").alias("median_value"))
@@ -178,11 +178,15 @@ def price_outlier_flags(spark: SparkSession, data_dir: str, z_max: float = 10.0)
     mad = median_of_histogram(value_histogram(devs, keys, "dev", weight="cnt"), keys) \
         .select(*keys, F.col("median").alias("mad"))
     # the score depends only on the group and the value, so each distinct value is scored
-    # once and only the values past z_max go back to the observations
-    flagged = devs.join(mad, keys).withColumn("robust_z", ratio("dev", "mad")) \
-        .where(F.col("robust_z") > z_max).select(*keys, "value", "median_value", "mad", "robust_z")
-    return obs.join(flagged, [*keys, "value"]).select(
-        "obs_id", F.col("food_code").alias("category_code"), "year", "value", "median_value", "mad", "robust_z")
+    # once and only the values past z_max go back to the feed. They are stored, so that Spark knows
+    # how few they are; copies are removed among the matching rows only
+    flagged = materialize(devs.join(mad, keys).withColumn("robust_z", ratio("dev", "mad")) \
+        .where(F.col("robust_z") > z_max).select(*keys, "value", "median_value", "mad", "robust_z"),
+                          "price_outlier_values")
+    rows = src.food_prices.where(F.col("category_code").isNotNull() & F.col("value").isNotNull()).select(
+        "obs_id", F.col("category_code").alias("food_code"), utc_year("date_from").alias("year"), "value")
+    return rows.join(flagged, [*keys, "value"]).select(
+        "obs_id", F.col("food_code").alias("category_code"), "year", "value", "median_value", "mad", "robust_z").distinct()
 
 
 def stratified_price_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 17) -> DataFrame:

@@ -38,13 +38,12 @@ def _w(src: Sources) -> DataFrame:
 def current_versions(reports: DataFrame) -> DataFrame:
     """Latest version of each report: latest reported_at, then largest payroll_id.
 
-    Grouping treats NULL key parts as equal. ``max_by`` over a struct keeps
-    the whole winning row and aggregates partially before the shuffle.
+    NULL key parts count as equal. A report has a handful of versions, so the
+    window needs one shuffle and one sort, and no partition of it is large.
     """
-    row = F.struct(*[F.col(c) for c in PAYROLL_COLUMNS])
-    order = F.struct("reported_at", "payroll_id")
-    best = reports.groupBy(*REPORT_KEY).agg(F.max_by(row, order).alias("_row"))
-    return best.select(*[F.col("_row")[c].alias(c) for c in PAYROLL_COLUMNS])
+    latest_first = Window.partitionBy(*REPORT_KEY).orderBy(F.col("reported_at").desc(), F.col("payroll_id").desc())
+    return reports.select(*PAYROLL_COLUMNS, F.row_number().over(latest_first).alias("_version")) \
+        .where(F.col("_version") == 1).drop("_version")
 
 
 def merge_report_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -100,7 +99,8 @@ def headcount_weighted_wage(spark: SparkSession, data_dir: str) -> DataFrame:
     report together: wages keep the exact sum and count of every version,
     headcounts the value of the current version. Per industry and year the
     wage is the exact mean and the headcount the mean over quarters of the
-    summed current values, as in :func:`headcounts`.
+    summed current values, as in :func:`headcounts`. Wages need no reporter, so
+    theirs is left out and they collapse to a few rows before the shuffle.
     """
     src = Sources(spark, data_dir)
     kind = F.col("value_type_code")
@@ -109,7 +109,7 @@ def headcount_weighted_wage(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(known_industries(src.industry_branches).withColumnRenamed("industry_code", "industry_branch_code"),
               "industry_branch_code", "left_semi")
     is_wage = kind == WAGE_VALUE_TYPE
-    reports = rows.groupBy(*REPORT_KEY).agg(
+    reports = rows.withColumn("reporter_id", F.when(~is_wage, F.col("reporter_id"))).groupBy(*REPORT_KEY).agg(
         F.sum(F.when(is_wage, F.col("value"))).alias("_wage_sum"),
         F.count(F.when(is_wage, F.col("value"))).alias("_wage_n"),
         F.max_by(F.col("value"), F.struct("reported_at", "payroll_id")).alias("_current"))
