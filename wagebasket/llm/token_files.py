@@ -18,6 +18,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from wagebasket.llm.corpus import read_table, spaced_words
 from wagebasket.sources.tables import fresh_folder, materialize, table_root
 
 STRETCH = 1024
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 ROWS = 500
 ROW = "part int, doc_id long, n_tokens long, checkpoints binary, payload binary"
 
@@ -53,19 +55,18 @@ class WordTokenizer:
         self.opens = np.zeros(max(names.values()) + 1, bool)  # ids whose text starts with a space
         self.opens[[i for name, i in names.items() if name.startswith("Ġ")]] = True
         self.words = _Words()
-        self.ends = {sign: self._encode([sign])[0].tobytes() for sign in ".,"}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> dict[str, bytes]:
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
         """Ids of " " + word for each new word, by encoding many in one text and cutting before each space.
 
-        A full stop or comma after letters is a piece of its own, so such words share their letters' ids.
+        Signs after letters are a piece of their own, so such words share their letters' ids.
         """
-        ended = [w for w in new if w[-1:] in self.ends and w[:-1].isalpha()]
-        stems = {w[:-1] for w in ended}.difference(self.words)
-        plain = list(stems.union(w for w in set(new).difference(ended) if " " not in w))
+        signed = {w: stem for w in new if w[-1:] in punctuation and (stem := w.rstrip(punctuation)).isalpha()}
+        plain = list({w for w in new if " " not in w and w not in signed}.union(
+            filterfalse(self.words.__contains__, signed.values())))
         learned = {}
         for at in range(0, len(plain), 20000):
             words = plain[at:at + 20000]
@@ -73,8 +74,10 @@ class WordTokenizer:
             cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
             data = ids.tobytes()
             learned.update(zip(words, [data[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())], strict=True))
-        for w in ended:
-            learned[w] = (learned.get(w[:-1]) or self.words[w[:-1]]) + self.ends[w[-1]]
+        tails = list({w[len(stem):] for w, stem in signed.items()})
+        ends = dict(zip(tails, [i.tobytes() for i in self._encode(tails)]))
+        for w, stem in signed.items():
+            learned[w] = (learned.get(stem) or self.words[stem]) + ends[w[len(stem):]]
         rest = [w for w in new if " " in w]
         learned.update(zip(rest, [i.tobytes() for i in self._encode([" " + w for w in rest])]))
         return learned
@@ -86,7 +89,7 @@ class WordTokenizer:
         """
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
         split = [[] if i in set(whole) else spaced_words(t) for i, t in enumerate(texts)]
-        new = list(set().union(*(s[1:] for s in split)).difference(self.words))
+        new = set().union(*(filterfalse(self.words.__contains__, s[1:]) for s in split))
         self.words.now = self._learn(new)
         if len(self.words) < REMEMBERED_WORDS:
             self.words.update(self.words.now)
