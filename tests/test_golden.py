@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from wagebasket.plans import economies, panel, questions
+from wagebasket.plans import economies, panel, prices, questions, revisions, wages
 from wagebasket.sources.schemas import SOURCE_SCHEMAS
 from wagebasket.sources.tables import Sources
 
@@ -181,3 +181,83 @@ def test_peer_table(spark, golden, scratch_dir):
             economies.build_peer_economies_table(spark, golden, country=HOME, table_dir=scratch_dir).collect()]
     assert rows == [(2010, "Northland"), (2010, "Homeland"), (2011, "Homeland"), (2011, "Northland"),
                     (2012, "Homeland"), (2013, "Homeland"), (2015, "Homeland")]
+
+
+def _only(df, *columns, **where):
+    """Values of ``columns`` in the single row that matches ``where``."""
+    rows = [r for r in df.collect() if all(r[k] == v for k, v in where.items())]
+    assert len(rows) == 1, rows
+    return tuple(rows[0][c] for c in columns)
+
+
+def test_price_quality_and_arrival(spark, golden):
+    report = prices.price_quality_report(spark, golden)
+    counts = ["known_category", "n_rows", "n_distinct", "n_null_value", "n_nonpositive", "n_unknown_region", "n_late"]
+    assert _only(report, *counts, category_code=1, year=2010) == (True, 3, 3, 0, 0, 0, 0)
+    assert _only(report, *counts, category_code=2, year=2011) == (True, 2, 2, 1, 0, 0, 0)
+    assert _only(report, "known_category", "n_rows", category_code=99, year=2010) == (False, 1)
+    # every row arrives nine days after the start of its week, two days after its end
+    assert _only(prices.late_arrival_profile(spark, golden), "n_rows", "n_late_30", "max_delay_days",
+                 "median_delay_days", year=2010) == (6, 0, 2, 2)
+
+
+def test_payroll_quality(spark, golden):
+    assert _only(wages.payroll_quality_report(spark, golden), "n_rows", "n_null_value", "n_null_industry",
+                 "n_unknown_industry", "n_null_quarter", "n_unknown_code", "n_superseded", year=2010) == (6, 0, 1, 0, 0, 2, 0)
+
+
+def test_regional_prices(spark, golden):
+    assert _tuples(prices.regional_annual_prices(spark, golden)) == [(2010, 1, "R1", "Region one", 999.0, 1)]
+    level = prices.regional_price_level_index(spark, golden)
+    assert _only(level, "n_foods", "price_level_index", region_code="R1", year=2010) == (1, pytest.approx(4995.0))
+
+
+def test_finer_price_series(spark, golden):
+    assert _only(prices.monthly_national_prices(spark, golden), "month", "avg_price", "n_obs",
+                 food_code=1, year=2010) == (6, 20.0, 2)
+    assert _only(prices.exact_price_medians(spark, golden), "n_values", "median_price", food_code=1, year=2010) == (2, 20.0)
+    rolling = prices.rolling_three_year_prices(spark, golden)
+    assert _only(rolling, "n_years", "avg_price_3y", food_code=3, year=2012) == (3, pytest.approx(73 / 3))
+    assert _only(rolling, "n_years", "avg_price_3y", food_code=3, year=2015) == (2, 20.5)
+
+
+def test_price_growth(spark, golden):
+    assert _tuples(prices.top_price_rises(spark, golden, k=2)) == [
+        (1, 1, 2011, 22.0, 27.0, pytest.approx(500 / 22)), (2, 2, 2011, 15.0, 18.0, pytest.approx(20.0))]
+    # 31 to 33 in two years: 1.03175 a year
+    assert _only(prices.food_price_cagr(spark, golden), "first_year", "last_year", "cagr_pct",
+                 food_code=4) == (2013, 2015, pytest.approx(3.1754, abs=1e-3))
+    # 22/20, 15/15 and 24/25 average 1.02; Wine has no price in the base year
+    assert _only(prices.basket_price_index(spark, golden), "n_foods", "price_index", year=2011) == (3, pytest.approx(102.0))
+
+
+def test_wage_series(spark, golden):
+    streaks = wages.wage_decline_streaks(spark, golden)
+    columns = ["n_falls", "longest_streak", "streak_start", "streak_end"]
+    assert _only(streaks, *columns, industry_code="A") == (1, 1, 2014, 2015)
+    assert _only(streaks, *columns, industry_code="B") == (1, 1, 2011, 2012)
+    assert _only(wages.wage_inequality_across_industries(spark, golden), "n_industries", "max_min_ratio", "mean_wage", "cv",
+                 year=2010) == (2, 1.5, 25000.0, pytest.approx(0.2))
+    ranking = wages.industry_wage_ranking(spark, golden)
+    assert _only(ranking, "wage_rank", industry_code="B", year=2010) == (1,)
+    growth = wages.industry_wage_growth_first_last(spark, golden)
+    assert _only(growth, "first_year", "last_year", "growth_pct", industry_code="B") == (2010, 2015, pytest.approx(20.0))
+    assert _only(wages.industry_wage_changes(spark, golden), "direction", industry_code="A", year_from=2011) == ("flat",)
+
+
+def test_snapshots_and_restatements(spark, golden):
+    """By the end of 2011 two years are known, three foods and two industries each; 2012 adds six rows."""
+    known = revisions.panel_as_of_snapshot(spark, golden, as_of="2011-12-31", country=HOME)
+    assert sorted(r.year for r in known.collect()) == [2010] * 6 + [2011] * 6
+    diff = revisions.panel_restatement_diff(spark, golden, as_of_a="2011-12-31", as_of_b="2012-12-31", country=HOME)
+    assert [r.year for r in diff.collect()] == [2012] * 6
+
+
+def test_peer_economies(spark, golden):
+    ranking = economies.peer_gdp_per_capita_ranking(spark, golden, country=HOME)
+    assert _only(ranking, "gdp_per_capita", "per_capita_rank", country="Northland", year=2010) == (2.0, 1)
+    assert _only(ranking, "gdp_per_capita", "per_capita_rank", country="Homeland", year=2010) == (1.0, 2)
+    totals = economies.continent_gdp_totals(spark, golden)
+    assert _only(totals, "n_countries", "gdp_total", "population_total", continent="europe", year=2010) == (2, 3000.0, 2000)
+    growth = economies.home_vs_peer_gdp_growth(spark, golden, country=HOME)
+    assert {r.year: r.home_growth_pct for r in growth.collect()}[2011] == pytest.approx(5.0)
