@@ -82,6 +82,11 @@ def test_each_fact_table_is_read_once(spark, small_dir, query):
     assert plan.count("food_prices.parquet") <= 1 and plan.count("payroll.parquet") <= 1, plan
 
 
+def test_peer_comparison_takes_its_years_from_the_stored_panel(spark, small_dir):
+    plan = final_plan(questions.wage_growth_vs_peer_gdp(spark, small_dir))
+    assert "food_prices.parquet" not in plan and "payroll.parquet" not in plan
+
+
 @pytest.mark.parametrize("query", [models.price_anomaly_model, prices.price_outlier_flags], ids=lambda q: q.__name__)
 def test_observations_meet_small_results_without_a_shuffle_by_food(spark, small_dir, query):
     """One food may hold a large share of the feed. With broadcasts limited to 64 KB,

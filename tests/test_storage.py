@@ -134,3 +134,25 @@ def test_study_passes_options_on_and_keeps_the_order(spark, small_dir, scratch_d
         assert results[name].collect() == single.collect(), name
     outpacing = questions.prices_outpacing_wages(spark, small_dir, min_gap_pp=1.0)
     assert _rows(results["prices_outpacing_wages"]) == _rows(outpacing)
+
+
+def test_cluster_refuses_tables_on_a_machine_of_its_own():
+    """Stand-ins for sessions: the argument wins, then either checkpoint folder, then a shared warehouse."""
+    from types import SimpleNamespace
+
+    import pytest
+
+    from wagebasket.sources.tables import table_root
+
+    def session(master, checkpoint=None, context=None, warehouse="file:/home/me/spark-warehouse"):
+        settings = {"spark.checkpoint.dir": checkpoint, "spark.sql.warehouse.dir": warehouse}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings[key] or default),
+                               sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: context))
+
+    assert table_root(session("yarn"), "hdfs:///tables/") == "hdfs:///tables"
+    assert table_root(session("yarn", checkpoint="hdfs:///a", context="hdfs:///b")) == "hdfs:///a/wagebasket"
+    assert table_root(session("yarn", context="hdfs:///b")) == "hdfs:///b/wagebasket"
+    assert table_root(session("yarn", warehouse="s3a://bucket/w")) == "s3a://bucket/w/wagebasket"
+    assert table_root(session("local[4]")) == "file:/home/me/spark-warehouse/wagebasket"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        table_root(session("yarn"))

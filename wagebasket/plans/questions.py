@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from wagebasket.functions.expressions import (growth_pct, growth_pct_of_current, in_ignoring_case, ratio,
                                               round0, round2, round_half_away_ratio)
 from wagebasket.operators.series import next_year_pairs, pearson
-from wagebasket.plans.economies import home_vs_peer_growth, peer_growth, peer_rows
-from wagebasket.plans.panel import HOME_COUNTRY, build_panel
+from wagebasket.plans.economies import home_vs_peer_growth, peer_economies, peer_growth
+from wagebasket.plans.panel import HOME_COUNTRY, build_panel, panel_years
 from wagebasket.plans.prices import regional_series
 from wagebasket.sources.tables import Sources, materialize
 
@@ -491,5 +491,6 @@ def wage_growth_vs_peer_gdp(spark: SparkSession, data_dir: str, country: str = H
     a wage rise in a year when the whole region grew says less than one
     against a stalled region.
     """
-    peers = home_vs_peer_growth(peer_growth(peer_rows(Sources(spark, data_dir), country, continent)), country)
-    return wage_growth_beside_peers(_panel(spark, data_dir, country), peers)
+    src, panel = Sources(spark, data_dir), _panel(spark, data_dir, country)
+    peers = peer_growth(peer_economies(src.economies, src.countries, panel_years(panel), continent))
+    return wage_growth_beside_peers(panel, home_vs_peer_growth(peers, country))
