@@ -1,6 +1,7 @@
 """Byte-pair encoding and token files against the tokeniser libraries; exact round trips."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -51,3 +52,14 @@ def test_codes_are_limited_and_decodable(counts):
     payloads, marks = code.encode(docs)
     back = token_files.decode(payloads, marks, np.array([len(d) for d in docs]), code)
     assert all((a == b).all() and len(a) == len(b) for a, b in zip(docs, back))
+
+
+def test_words_with_signs_have_the_ids_of_the_whole_text():
+    """Texts invented from odd pieces: signs after letters, contractions, marks, other spaces."""
+    words = token_files.WordTokenizer(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    pieces = ["the", "don't", "'s", ".", ",%", "***", "\u00e9.", "e\u0301.", "2.5", "a1.", "a_b.", "\n", " b.", "漢。",
+              "<|endoftext|>", "Ġa.", "²!", " ", "  "]
+    draw = random.Random(5)
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", " "]) for _ in range(draw.randrange(30))) for _ in range(2000)]
+    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [e.ids for e in whole]
