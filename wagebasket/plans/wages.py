@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagebasket.functions.expressions import exact_mean, growth_pct, ratio
 from wagebasket.operators.series import first_and_last, linear_trend, next_year_pairs
 from wagebasket.plans.observations import (HEADCOUNT_VALUE_TYPE, PER_FTE, PER_HEAD, WAGE_VALUE_TYPE,
                                            annual_wages, known_industries, wage_reports)
 from wagebasket.sources.schemas import PAYROLL
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, fresh_folder, table_root
 
 REPORT_KEY = ["reporter_id", "payroll_year", "payroll_quarter", "value_type_code", "calculation_code",
               "industry_branch_code"]
@@ -55,9 +56,55 @@ def merge_report_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_versions(current.select(*PAYROLL_COLUMNS).unionByName(batch.select(*PAYROLL_COLUMNS)))
 
 
-def payroll_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every payroll report."""
-    return current_versions(Sources(spark, data_dir).payroll)
+def report_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The current version of every report merged under ``path`` (by batches below ``before``).
+
+    A merge stores whole years, so the newest copy of each year is the table.
+    The driver sees one row per calendar year.
+    """
+    stored = spark.read.schema(T.StructType([*PAYROLL.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    newest = stored.groupBy("payroll_year").agg(F.max("batch")).collect()
+    live = F.lit(False)
+    for year, batch in newest:
+        live = live | (F.col("payroll_year").eqNullSafe(F.lit(year)) & (F.col("batch") == batch))
+    return stored.where(live).select(*PAYROLL_COLUMNS)
+
+
+def merge_into_report_table(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Merge reports into the stored table at ``path`` by report key.
+
+    Batches are numbered from 0. Only the payroll years in the batch are
+    rewritten, as new folders of this batch, so a batch that stopped half-way is
+    simply merged again under its number.
+    """
+    if batch_id > 0:
+        years = [r[0] for r in batch.select("payroll_year").distinct().collect()]
+        touched = report_table(batch.sparkSession, path, before=batch_id).where(F.col("payroll_year").isin(years))
+        merged = merge_report_batch(touched, batch)
+    else:
+        merged = current_versions(batch)
+    merged.write.mode("overwrite").partitionBy("payroll_year").parquet(f"{path}/batch={batch_id}")
+
+
+def payroll_corrections_upsert(spark: SparkSession, data_dir: str, batches: int = 2,
+                               table_dir: str | None = None) -> DataFrame:
+    """The current version of every payroll report, merged in ``batches`` steps of arrival into a new stored table."""
+    payroll = Sources(spark, data_dir).payroll
+    path = fresh_folder(table_root(spark, table_dir), "payroll-reports")
+    arrived = F.unix_micros("reported_at")
+    shares = [i / batches for i in range(1, batches)]
+    cuts = payroll.agg(F.percentile_approx(arrived, shares)).first()[0] or [] if shares else []
+    moments = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
+    for number, (begin, end) in enumerate(zip([None, *moments], [*moments, None])):
+        # reports without an arrival time come first
+        late_enough = F.lit(True) if begin is None else F.col("reported_at") >= begin
+        early_enough = F.lit(True) if end is None else F.col("reported_at") < end
+        if begin is None and end is not None:
+            early_enough = early_enough | F.col("reported_at").isNull()
+        merge_into_report_table(payroll.where(late_enough & early_enough), path, number)
+    return report_table(spark, path)
 
 
 def headcount_reports(payroll: DataFrame) -> DataFrame:
@@ -167,6 +214,30 @@ def industry_wage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(diff > 0, "rise").when(diff < 0, "fall").otherwise("flat").alias("direction"))
 
 
+def matched_reporter_wage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wage growth per industry among employers that report in both years, beside the growth over all reports.
+
+    A fall among the same employers is a real one; a fall over all reports may
+    come from a change in who reports.
+    """
+    src = Sources(spark, data_dir)
+    by_reporter = wage_reports(current_versions(src.payroll), src.industry_branches).where(F.col("value").isNotNull()) \
+        .groupBy("reporter_id", "industry_code", F.col("payroll_year").alias("year_from")) \
+        .agg(exact_mean("value").alias("wage"))
+    series = Window.partitionBy("reporter_id", "industry_code").orderBy("year_from")
+    matched = by_reporter.withColumn("year_to", F.lead("year_from").over(series)) \
+        .withColumn("next_wage", F.lead("wage").over(series)) \
+        .where(F.col("year_to") == F.col("year_from") + 1) \
+        .groupBy("industry_code", "year_from", "year_to").agg(
+            F.count("*").alias("n_reporters"), F.count_if(F.col("next_wage") < F.col("wage")).alias("n_falling"),
+            F.avg("wage").alias("wage_from"), F.avg("next_wage").alias("wage_to"))
+    everyone = industry_wage_changes(spark, data_dir).select(
+        "industry_code", "industry_name", "year_from", F.col("change_pct").alias("all_change_pct"))
+    return matched.join(everyone, ["industry_code", "year_from"]).select(
+        "industry_code", "industry_name", "year_from", "year_to", "n_reporters", "n_falling", "wage_from", "wage_to",
+        growth_pct("wage_from", "wage_to").alias("matched_change_pct"), "all_change_pct")
+
+
 def industry_wage_growth_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total wage growth of each industry from its first to its last year with a wage."""
     src = Sources(spark, data_dir)

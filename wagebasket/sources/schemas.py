@@ -77,6 +77,12 @@ COUNTRIES = T.StructType([
     T.StructField("surface_area", T.DoubleType()),
 ])
 
+FOOD_BASKET = T.StructType([
+    T.StructField("category_code", T.IntegerType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("unit", T.StringType()),
+])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "food_prices": FOOD_PRICES,
     "payroll": PAYROLL,
@@ -86,4 +92,5 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "payroll_codes": PAYROLL_CODES,
     "economies": ECONOMIES,
     "countries": COUNTRIES,
+    "food_basket": FOOD_BASKET,
 }

@@ -26,7 +26,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The eight raw tables of one data folder, each read on demand."""
+    """The nine raw tables of one data folder, each read on demand."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -67,6 +67,10 @@ class Sources:
     def countries(self) -> DataFrame:
         return self._read("countries")
 
+    @property
+    def food_basket(self) -> DataFrame:
+        return self._read("food_basket")
+
 
 def table_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder under which derived tables are stored; on a cluster it must be shared storage.

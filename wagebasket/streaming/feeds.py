@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.expressions import MICROS_PER_DAY, ratio, utc_year
 from wagebasket.plans.observations import PER_HEAD, WAGE_VALUE_TYPE
-from wagebasket.plans.wages import PAYROLL_COLUMNS, REPORT_KEY, current_versions
+from wagebasket.plans.wages import merge_into_report_table, report_table
 from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
 from wagebasket.sources.tables import Sources
 
@@ -117,29 +117,15 @@ def stream_report_versions(spark: SparkSession, source_dir: str, work_dir: str,
                            bytes_per_trigger: str | None = None) -> DataFrame:
     """Merge payroll reports into a current-version table as they land.
 
-    The state store keeps the latest version per report key (latest
-    reported_at, then largest payroll_id), so an older version arriving late
-    never wins. Each micro-batch writes the keys it changed under its own
-    batch folder, replacing that folder on a retry; the table is the latest
-    version per key over those folders. Returns the merged table.
+    Each micro-batch is merged into the stored table by report key, so no state
+    store is needed, an older version arriving late never wins, and a micro-batch
+    that is run again after a stop gives the same table. Returns the table.
     """
     feed = read_feed(spark, source_dir, PAYROLL, bytes_per_trigger)
-    row = F.struct(*[F.col(c) for c in PAYROLL_COLUMNS])
-    latest = feed.groupBy(*REPORT_KEY).agg(F.max_by(row, F.struct("reported_at", "payroll_id")).alias("_row"))
-    changes = f"{work_dir}/changes"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[F.col("_row")[c].alias(c) for c in PAYROLL_COLUMNS]) \
-            .write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(publish), f"{work_dir}/checkpoint")
-    return merged_report_versions(spark, work_dir)
-
-
-def merged_report_versions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current-version table of a report stream's work folder."""
-    changes = spark.read.schema(PAYROLL).parquet(f"{work_dir}/changes/batch=*")
-    return current_versions(changes)
+    table = f"{work_dir}/reports"
+    _run(feed.writeStream.foreachBatch(lambda batch, number: merge_into_report_table(batch, table, number)),
+         f"{work_dir}/checkpoint")
+    return report_table(spark, table)
 
 
 def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
