@@ -111,3 +111,16 @@ def test_embedding_links_match_brute_force(spark):
     assert agree >= 0.98 * len(want) and all(got[i].n_links <= near[i].sum() - 1 for i in want)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(10_000, 10_006))
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_crowds_do_not_hide_links_between_them(spark):
+    """Pairs of tight groups at a cosine of 0.93: each group is larger than a neighbour list."""
+    rng = np.random.default_rng(1)
+    centres = np.linalg.qr(rng.normal(size=(128, 128)))[0]
+    vectors = []
+    for one, way in zip(centres[::2], centres[1::2]):
+        for centre in (one, 0.93 * one + (1 - 0.93 ** 2) ** 0.5 * way):
+            vectors += [centre + rng.normal(scale=0.001, size=128) for _ in range(10)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i, 19, i // 20 * 20) for i in range(len(rows))}

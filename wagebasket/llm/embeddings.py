@@ -1,19 +1,20 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector keeps a short list of its nearest known neighbours. Lists start from
-cells: runs of vectors that are close in a random direction's order. Then the
-neighbours of a vector meet each other, since a neighbour's neighbour is likely a
-neighbour, and lists keep the best. An audit compares a bounded set of vectors
-with all others and decides whether another round is needed.
-
-A list full of links says nothing about further links. So lists are enlarged to
-all members of their connected component, which are compared exactly, in double
-precision and in blocks. Equal vectors are one node with a count throughout.
+Every vector keeps two short lists of its nearest known neighbours, one within its
+connected component and one outside, so that a crowd of close vectors never hides
+the way to another. Lists start from cells: runs of vectors that are close in a
+random direction's order. Then the neighbours of a vector meet each other, since a
+neighbour's neighbour is likely a neighbour, and lists keep the best. Lists only
+decide who meets: every link seen joins its components, whatever its rank.
+
+An audit compares a bounded set of vectors with all others, a new set each round.
+Rounds end when neither meetings nor audit join components any more, or when every
+vector was audited. Then the members of each component are compared exactly, in
+double precision and in blocks. Equal vectors are one node with a count throughout.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,6 @@ CELL_SIZE = 128
 BLOCK_SIZE = 128
 DIRECTIONS = 4
 AUDITED = 1000
-RECALL = 0.98
-ROUNDS = 8
 #: Single-precision products may fall short of the threshold by this much; double precision decides later.
 MARGIN = 1e-4
 
@@ -64,32 +63,60 @@ def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame,
     return rows.select("vec_id", "key"), materialize(nodes, "vectors")
 
 
-def _meet(members: DataFrame, order: list[str]) -> DataFrame:
-    """Let the members of each cell meet: node, other, cosine of each one's best neighbours in its cell."""
+def _groups(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric link matrix reaches; its diagonal is set."""
+    first = linked.argmax(axis=1)
+    while True:
+        lower = np.where(linked, first, len(first)).min(axis=1)
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _meet(members: DataFrame, order: list[str], threshold: float) -> DataFrame:
+    """Let the members of each cell meet: node, other, cosine of each one's best neighbours in and outside its component.
+
+    Rows without a cosine name two components that links of the cell join.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in runs(batches, ["size", "cell"], CELL_SIZE):
-            node, size = table["node"].to_numpy(), table["size"].to_numpy()
-            found = []
+            nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
+            found, joined = [], []
             for a, b in zip(edges.tolist(), edges[1:].tolist()):
                 if b - a < 2:
                     continue
+                node, component = nodes[a:b], components[a:b]
                 unit = unit_vectors(table["unit"].slice(a, b - a)).astype(np.float32)
                 cosine = unit @ unit.T
-                cosine[node[a:b, None] == node[a:b]] = -2
-                best = np.argsort(-cosine, axis=1)[:, :LIST_SIZE]
-                found.append((np.repeat(node[a:b], best.shape[1]), node[a:b][best].ravel(),
-                              np.take_along_axis(cosine, best, 1).ravel()))
+                together = component[:, None] == component
+                linked = (cosine >= threshold + MARGIN) & ~together
+                if linked.any():
+                    group = _groups(linked | together)
+                    joined.append(np.stack([component, component[group]])[:, component != component[group]])
+                    together = group[:, None] == group
+                itself = node[:, None] == node
+                for hidden in (~together | itself, together):
+                    if hidden.all():
+                        continue
+                    near = np.where(hidden, np.float32(-2), cosine)
+                    best = np.argsort(-near, axis=1)[:, :LIST_SIZE]
+                    near = np.take_along_axis(near, best, 1)
+                    i, j = np.nonzero(near > -2)
+                    found.append((node[i], node[best[i, j]], near[i, j]))
             if found:
                 one, other, cosine = map(np.concatenate, zip(*found))
-                keep = cosine > -2
-                yield pa.record_batch({"node": pa.array(one[keep]), "other": pa.array(other[keep]),
-                                       "cosine": pa.array(cosine[keep], pa.float32())})
+                yield pa.record_batch({"node": pa.array(one), "other": pa.array(other), "cosine": pa.array(cosine, pa.float32())})
+            if joined:
+                one, other = np.unique(np.concatenate(joined, axis=1), axis=1)
+                yield pa.record_batch({"node": pa.array(one), "other": pa.array(other), "cosine": pa.nulls(len(one), pa.float32())})
 
-    return members.repartitionByRange(*order).sortWithinPartitions(*order).select("size", "cell", "node", "unit") \
+    met = members.repartitionByRange(*order).sortWithinPartitions(*order).select("size", "cell", "node", "component", "unit") \
         .mapInArrow(run, "node long, other long, cosine float")
+    return materialize(met, "met-vectors")
 
 
-def _first_lists(nodes: DataFrame, directions: range) -> DataFrame:
+def _first_lists(nodes: DataFrame, directions: range, threshold: float) -> DataFrame:
     """Candidates from cells of vectors that random directions order alike."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,55 +134,70 @@ def _first_lists(nodes: DataFrame, directions: range) -> DataFrame:
                     codes[rows, k] = bits @ (1 << np.arange(39, -1, -1, dtype=np.int64))
             for k, direction in enumerate(directions):
                 yield pa.record_batch({"size": batch["size"], "cell": pa.array([direction] * batch.num_rows, pa.int64()),
-                                       "code": pa.array(codes[:, k]), "node": batch["node"], "unit": batch["unit"]})
+                                       "code": pa.array(codes[:, k]), "node": batch["node"],
+                                       "component": batch["component"], "unit": batch["unit"]})
 
-    placed = nodes.select("size", "node", "unit").mapInArrow(place, "size int, cell long, code long, node long, unit binary")
-    return _meet(placed, ["size", "cell", "code", "node"])
+    placed = nodes.select("size", "node", "component", "unit") \
+        .mapInArrow(place, "size int, cell long, code long, node long, component long, unit binary")
+    return _meet(placed, ["size", "cell", "code", "node"], threshold)
 
 
-def _best(candidates: DataFrame) -> DataFrame:
-    """The LIST_SIZE nearest distinct neighbours of each node."""
+def _best(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The LIST_SIZE nearest distinct neighbours of each node within its component, and as many outside."""
     from pyspark.sql import Window
 
-    rows = candidates.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE).drop("rank")
+    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    rows = candidates.where("cosine IS NOT NULL").groupBy("node", "other").agg(F.max("cosine").alias("cosine")) \
+        .join(of("other"), "other").join(of("node"), "node") \
+        .withColumn("within", F.col("node_component") == F.col("other_component"))
+    rank = F.row_number().over(Window.partitionBy("node", "within").orderBy(F.desc("cosine"), "other"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE).select("node", "other", "cosine")
 
 
-def _neighbours_meet(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+def _neighbours_meet(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Neighbours of each node, in both directions, and the node itself meet in a cell of its own."""
     both = lists.select(F.col("node").alias("cell"), F.col("other").alias("member")) \
         .union(lists.select("other", "node")).union(lists.select("node", "node")).distinct()
-    members = both.join(nodes.select("size", "node", "unit"), F.col("member") == F.col("node")) \
-        .select("size", "cell", "node", "unit")
-    return _meet(members, ["size", "cell", "node"])
+    members = both.join(nodes, F.col("member") == F.col("node")).select("size", "cell", "node", "component", "unit")
+    return _meet(members, ["size", "cell", "node"], threshold)
 
 
-def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links of a bounded set of nodes, by comparing it with every vector."""
-    queries = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "size", "unit").toArrow()
+def _audit(nodes: DataFrame, turn: int, turns: int, threshold: float) -> DataFrame:
+    """Components (node, other) that links of one share of the nodes join, found by comparing it with every vector."""
+    queries = nodes.where(F.pmod(F.xxhash64("node"), F.lit(turns)) == turn).select("node", "size", "component", "unit").toArrow()
     by_size = {}
     for size in set(queries["size"].to_pylist()):
         rows = queries.filter(pa.compute.equal(queries["size"], size))
-        by_size[size] = (rows["node"].to_numpy(), unit_vectors(rows["unit"]).astype(np.float32))
+        by_size[size] = (rows["component"].to_numpy(), unit_vectors(rows["unit"]).astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, size = batch["node"].to_numpy(), batch["size"].to_numpy()
+            component, size = batch["component"].to_numpy(), batch["size"].to_numpy()
             for s in set(size.tolist()) & set(by_size):
                 asked, unit = by_size[s]
                 mine = np.flatnonzero(size == s)
                 near = unit_vectors(batch["unit"].take(pa.array(mine))).astype(np.float32) @ unit.T
-                i, j = np.nonzero(near >= threshold + MARGIN)
-                a, b = asked[j], node[mine[i]]
-                yield pa.record_batch({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
+                i, j = np.nonzero((near >= threshold + MARGIN) & (component[mine][:, None] != asked))
+                a, b = np.unique(np.stack([component[mine[i]], asked[j]]), axis=1)
+                yield pa.record_batch({"node": pa.array(a), "other": pa.array(b)})
+
+    return nodes.select("component", "size", "unit").mapInArrow(run, "node long, other long")
+
 
-    return materialize(nodes.select("node", "size", "unit").mapInArrow(run, "a long, b long"), "audit")
+def _join_components(components: DataFrame, joins: DataFrame) -> tuple[DataFrame, bool]:
+    """The component of each node after joining pairs of components (node, other), and whether there were any."""
+    moved = connected_components(joins.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    if moved.isEmpty():
+        return components, False
+    moved = moved.select(F.col("component").alias("lowest"), F.col("node").alias("component"))
+    return materialize(components.join(moved, "component", "left")
+                       .select("node", F.coalesce("lowest", "component").alias("component")), "vector-components"), True
 
 
 def _compare_components(components: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Exact number of linked vectors of each node within its component: node, n_links, copies included."""
-    sizes = materialize(components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")), "component-sizes")
+    sizes = materialize(components.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
+                        .select("component", F.ceil(F.col("members") / BLOCK_SIZE).alias("blocks")), "component-sizes")
     members = components.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")) \
         .join(nodes.drop("key"), "node")
 
@@ -197,24 +239,21 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     vectors of different sizes never link. Equal vectors always link.
     """
     rows, nodes = _nodes(vectors, id_col, vector_col)
-    audit = _audit(nodes, threshold)
-    lists = None
-    for turn in range(ROUNDS):
-        new = _first_lists(nodes, range(turn * DIRECTIONS, (turn + 1) * DIRECTIONS))
-        lists = materialize(_best(new if lists is None else lists.unionByName(new)), "neighbour-lists")
-        lists = materialize(_best(lists.unionByName(_neighbours_meet(lists, nodes))), "neighbour-lists")
-        links = lists.where(F.col("cosine") >= threshold + MARGIN).select(F.col("node").alias("a"), F.col("other").alias("b"))
-        found = connected_components(links)
-        components = materialize(found.unionByName(found.select(F.col("component").alias("node"), "component").distinct()),
-                                 "vector-components")
-        of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
-        together = audit.join(of("a"), "a", "left").join(of("b"), "b", "left") \
-            .agg(F.count("*"), F.count_if(F.col("a_component") == F.col("b_component"))).first()
-        recall = together[1] / together[0] if together[0] else 1.0
-        if recall >= RECALL:
+    components = nodes.select("node", F.col("node").alias("component"))
+    turns = nodes.count() // AUDITED + 1
+    candidates = None
+    for turn in range(turns):
+        directions = range(turn * DIRECTIONS, (turn + 1) * DIRECTIONS)
+        cells = _first_lists(nodes.join(components, "node"), directions, threshold)
+        components, by_cells = _join_components(components, cells.where("cosine IS NULL"))
+        lists = materialize(_best(cells if candidates is None else candidates.unionByName(cells), components), "neighbour-lists")
+        known = nodes.join(components, "node")
+        met = _neighbours_meet(lists, known, threshold)
+        joins = met.where("cosine IS NULL").select("node", "other").unionByName(_audit(known, turn, turns, threshold))
+        components, by_neighbours = _join_components(components, joins)
+        if not by_cells and not by_neighbours:
             break
-    else:
-        logging.getLogger(__name__).warning("recall of audited links is %.3f after %d rounds", recall, ROUNDS)
+        candidates = lists.unionByName(met)
     counts = materialize(
         nodes.select("key", "node", "copies").join(components, "node", "left")
         .join(_compare_components(components, nodes, threshold), "node", "left")
