@@ -124,3 +124,15 @@ def test_crowds_do_not_hide_links_between_them(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i, 19, i // 20 * 20) for i in range(len(rows))}
+
+
+def test_links_just_above_the_threshold_join_components(spark):
+    """Cosines of 0.90005 link and of 0.89995 don't, though single precision and rounding come close to either."""
+    axes = np.eye(16)
+    vectors = []
+    for k, cosine in enumerate([0.90005, 0.9000001, 0.89995, 0.8999999]):
+        vectors += [axes[2 * k], cosine * axes[2 * k] + (1 - cosine ** 2) ** 0.5 * axes[2 * k + 1]]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4), (5, 0, 5), (6, 0, 6), (7, 0, 7)]

@@ -9,8 +9,9 @@ decide who meets: every link seen joins its components, whatever its rank.
 
 An audit compares a bounded set of vectors with all others, a new set each round.
 Rounds end when neither meetings nor audit join components any more, or when every
-vector was audited. Then the members of each component are compared exactly, in
-double precision and in blocks. Equal vectors are one node with a count throughout.
+vector was audited. Then all members of each component are compared, in blocks.
+Links are decided in double precision everywhere, so one just above the threshold
+joins components too. Equal vectors are one node with a count throughout.
 """
 
 from __future__ import annotations
@@ -31,8 +32,6 @@ CELL_SIZE = 128
 BLOCK_SIZE = 128
 DIRECTIONS = 4
 AUDITED = 1000
-#: Single-precision products may fall short of the threshold by this much; double precision decides later.
-MARGIN = 1e-4
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -87,10 +86,10 @@ def _meet(members: DataFrame, order: list[str], threshold: float) -> DataFrame:
                 if b - a < 2:
                     continue
                 node, component = nodes[a:b], components[a:b]
-                unit = unit_vectors(table["unit"].slice(a, b - a)).astype(np.float32)
+                unit = unit_vectors(table["unit"].slice(a, b - a))
                 cosine = unit @ unit.T
                 together = component[:, None] == component
-                linked = (cosine >= threshold + MARGIN) & ~together
+                linked = (cosine >= threshold) & ~together
                 if linked.any():
                     group = _groups(linked | together)
                     joined.append(np.stack([component, component[group]])[:, component != component[group]])
@@ -99,14 +98,14 @@ def _meet(members: DataFrame, order: list[str], threshold: float) -> DataFrame:
                 for hidden in (~together | itself, together):
                     if hidden.all():
                         continue
-                    near = np.where(hidden, np.float32(-2), cosine)
+                    near = np.where(hidden, -2, cosine)
                     best = np.argsort(-near, axis=1)[:, :LIST_SIZE]
                     near = np.take_along_axis(near, best, 1)
                     i, j = np.nonzero(near > -2)
                     found.append((node[i], node[best[i, j]], near[i, j]))
             if found:
                 one, other, cosine = map(np.concatenate, zip(*found))
-                yield pa.record_batch({"node": pa.array(one), "other": pa.array(other), "cosine": pa.array(cosine, pa.float32())})
+                yield pa.record_batch({"node": pa.array(one), "other": pa.array(other), "cosine": pa.array(cosine.astype(np.float32))})
             if joined:
                 one, other = np.unique(np.concatenate(joined, axis=1), axis=1)
                 yield pa.record_batch({"node": pa.array(one), "other": pa.array(other), "cosine": pa.nulls(len(one), pa.float32())})
@@ -168,7 +167,7 @@ def _audit(nodes: DataFrame, turn: int, turns: int, threshold: float) -> DataFra
     by_size = {}
     for size in set(queries["size"].to_pylist()):
         rows = queries.filter(pa.compute.equal(queries["size"], size))
-        by_size[size] = (rows["component"].to_numpy(), unit_vectors(rows["unit"]).astype(np.float32))
+        by_size[size] = (rows["component"].to_numpy(), unit_vectors(rows["unit"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +175,8 @@ def _audit(nodes: DataFrame, turn: int, turns: int, threshold: float) -> DataFra
             for s in set(size.tolist()) & set(by_size):
                 asked, unit = by_size[s]
                 mine = np.flatnonzero(size == s)
-                near = unit_vectors(batch["unit"].take(pa.array(mine))).astype(np.float32) @ unit.T
-                i, j = np.nonzero((near >= threshold + MARGIN) & (component[mine][:, None] != asked))
+                near = unit_vectors(batch["unit"].take(pa.array(mine))) @ unit.T
+                i, j = np.nonzero((near >= threshold) & (component[mine][:, None] != asked))
                 a, b = np.unique(np.stack([component[mine[i]], asked[j]]), axis=1)
                 yield pa.record_batch({"node": pa.array(a), "other": pa.array(b)})
 
