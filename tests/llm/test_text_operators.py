@@ -95,3 +95,10 @@ def test_license_places_match_brute_force(spark):
         assert 0 <= r.score <= 1
     found = {r.doc_id: r.labels for r in rows}
     assert (found[5], found[9], found[2]) == ("mit", "apache", "cc-by,cc-by-nc")
+
+
+def test_without_a_quality_model_all_documents_stay(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    assert quality.keep_good_documents(docs, labels).count() == 20
+    assert quality.keep_good_documents(docs, labels.limit(0)).count() == 20

@@ -169,20 +169,30 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
 QUALITY_FOLDS, HELD_OUT_FOLD, GOOD = 4, 2, 0.7
 
 
+def _held_out() -> Column:
+    return fold("doc_id", QUALITY_FOLDS) == HELD_OUT_FOLD
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents with a model that never saw the held-out fold's labels.
 
     Returns doc_id, held_out, score and predicted (1 from a score of 0.7).
     """
-    held_out = fold("doc_id", QUALITY_FOLDS) == HELD_OUT_FOLD
+    held_out = _held_out()
     model = train_quality_model(docs, labels, ~held_out)
     return score_quality(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the quality model rejects, all columns unchanged."""
-    rejected = materialize(quality_scores(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_id")),
+    """``docs`` without those that the quality model rejects, all columns unchanged.
+
+    Labels of one class train no model; then nothing is rejected.
+    """
+    model = train_quality_model(docs, labels, ~_held_out())
+    if model is None:
+        return docs
+    rejected = materialize(score_quality(docs, model).where(F.col("score") < GOOD).select(F.col("doc_id").alias("_id")),
                            "rejected-documents")
     return docs.join(rejected, docs.doc_id == F.col("_id"), "left_anti")
 
