@@ -102,3 +102,12 @@ def test_without_a_quality_model_all_documents_stay(spark):
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
     assert quality.keep_good_documents(docs, labels).count() == 20
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 20
+
+
+def test_quotations_of_any_length():
+    """Made-up lines: a term after a long quotation is not quoted, one deep inside a long quotation is."""
+    long = "and so on " * 20
+    outside, inside = f'"{long}" you idiot "no"', f'"{long} you idiot {long}"'
+    assert not toxicity.is_quoted(outside, outside.index("idiot"))
+    assert toxicity.is_quoted(inside, inside.index("idiot"))
+    assert not toxicity.is_quoted('"open\nyou idiot"', 10)

@@ -12,9 +12,12 @@ A small logistic model, held near sensible starting weights, joins these counts.
 from __future__ import annotations
 
 import math
+import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -185,13 +188,23 @@ class FuzzyLexicon:
         return places[order], ends[order]
 
 
-def is_quoted(text: str, at: int) -> bool:
-    """Does position ``at`` stand between quotation marks of its line, within the context window?"""
-    before = text[max(0, at - WINDOW):at].rpartition("\n")[2]
-    after = text[at:at + WINDOW].partition("\n")[0]
+@lru_cache(maxsize=1)
+def quoted_stretches(text: str) -> list[tuple[list[int], list[int]]]:
+    """Starts and ends of the stretches that each kind of quotation marks encloses within a line."""
+    out = []
     for opening, closing in QUOTES.items():
-        if closing in after and (before.count(opening) % 2 if opening == closing
-                                 else before.rfind(opening) > before.rfind(closing)):
+        # a mark that its line never closes takes the rest of the line, so each character is read once
+        found = re.finditer(f"{opening}[^{closing}\n]*(?:({closing})|\n|\\Z)", text)
+        spans = [m.span() for m in found if m[1]]
+        out.append(([a for a, _ in spans], [b for _, b in spans]))
+    return out
+
+
+def is_quoted(text: str, at: int) -> bool:
+    """Does position ``at`` stand between quotation marks of its line?"""
+    for starts, ends in quoted_stretches(text):
+        k = bisect_left(starts, at) - 1
+        if k >= 0 and at < ends[k]:
             return True
     return False
 
