@@ -65,3 +65,11 @@ def test_report_stream_resumes(spark, small_dir, scratch_dir):
         payroll.where(part).write.mode("append").parquet(landing)
         table = stream_report_versions(spark, landing, work)
     assert _rows(table) == _rows(wages.current_versions(payroll))
+
+
+def test_reports_without_a_year_survive_later_batches(spark, small_dir, scratch_dir):
+    reports = Sources(spark, small_dir).payroll.where("payroll_year = 2010") \
+        .withColumn("payroll_year", F.lit(None).cast("int"))
+    for number in range(2):
+        wages.merge_into_report_table(reports.where(F.col("payroll_id") % 2 == number), f"{scratch_dir}/reports", number)
+    assert _rows(wages.report_table(spark, f"{scratch_dir}/reports")) == _rows(wages.current_versions(reports))

@@ -81,8 +81,10 @@ def merge_into_report_table(batch: DataFrame, path: str, batch_id: int) -> None:
     """
     if batch_id > 0:
         years = [r[0] for r in batch.select("payroll_year").distinct().collect()]
-        touched = report_table(batch.sparkSession, path, before=batch_id).where(F.col("payroll_year").isin(years))
-        merged = merge_report_batch(touched, batch)
+        touched = F.lit(False)
+        for year in years:
+            touched = touched | F.col("payroll_year").eqNullSafe(F.lit(year))
+        merged = merge_report_batch(report_table(batch.sparkSession, path, before=batch_id).where(touched), batch)
     else:
         merged = current_versions(batch)
     merged.write.mode("overwrite").partitionBy("payroll_year").parquet(f"{path}/batch={batch_id}")
