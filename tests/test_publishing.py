@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.plans import catalog, economies, panel, questions, sensitivity, wages
 from wagebasket.sources.tables import Sources
-from wagebasket.streaming.feeds import stream_report_versions
+from wagebasket.streaming.feeds import late_rows, stream_report_versions, stream_weekly_prices_with_quarantine
 
 
 def _rows(df):
@@ -73,3 +73,14 @@ def test_reports_without_a_year_survive_later_batches(spark, small_dir, scratch_
     for number in range(2):
         wages.merge_into_report_table(reports.where(F.col("payroll_id") % 2 == number), f"{scratch_dir}/reports", number)
     assert _rows(wages.report_table(spark, f"{scratch_dir}/reports")) == _rows(wages.current_versions(reports))
+
+
+def test_observations_without_an_arrival_time_are_counted(spark, small_dir, scratch_dir):
+    sources = Sources(spark, small_dir)
+    known = sources.food_categories.select(F.col("code").alias("category_code"))
+    sources.food_prices.where("region_code IS NULL").join(known, "category_code", "left_semi").dropDuplicates(["obs_id"]) \
+        .withColumn("recorded_at", F.when(F.xxhash64("obs_id") % 2 == 0, F.col("recorded_at"))) \
+        .write.parquet(f"{scratch_dir}/landing")
+    weekly = stream_weekly_prices_with_quarantine(spark, f"{scratch_dir}/landing", small_dir, f"{scratch_dir}/work")
+    counted = weekly.agg(F.sum("n_obs")).first()[0] + late_rows(spark, f"{scratch_dir}/work").count()
+    assert counted == spark.read.parquet(f"{scratch_dir}/landing").count() > 0

@@ -135,7 +135,8 @@ def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, d
     Event time is ``date_from`` (the collection week). The watermark of a row is
     the latest week of all rows that arrived on earlier days minus ``lateness``,
     so it does not depend on how the feed is cut into micro-batches, as long as
-    days land in order. It is kept explicitly because Spark drops rows behind its
+    days land in order. Rows without an arrival time are on time and move no
+    watermark. It is kept explicitly because Spark drops rows behind its
     own watermark silently and not always. Each distinct national observation is
     either on time, and added to its food and week, or behind the watermark, and
     kept in ``<work_dir>/late`` with the watermark it missed for reprocessing;
@@ -155,10 +156,10 @@ def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, d
             .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         # one row per calendar day, so the running maximum fits one task
         earlier_days = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-        watermarks = session.read.parquet(marks).where(F.col("batch") <= batch_id) \
+        watermarks = session.read.parquet(marks).where((F.col("batch") <= batch_id) & F.col("arrival_day").isNotNull()) \
             .groupBy("arrival_day").agg(F.max("latest_week").alias("latest_week")) \
             .select("arrival_day", (F.max("latest_week").over(earlier_days) - F.expr(f"INTERVAL {lateness}")).alias("watermark"))
-        marked = batch.withColumn("arrival_day", arrival_day).join(watermarks, "arrival_day").drop("arrival_day") \
+        marked = batch.withColumn("arrival_day", arrival_day).join(watermarks, "arrival_day", "left").drop("arrival_day") \
             .withColumn("_late", F.coalesce(F.col("date_from") < F.col("watermark"), F.lit(False)))
         marked.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{work_dir}/late/batch={batch_id}")
         marked.where(~F.col("_late")).join(foods, "category_code", "left_semi") \
