@@ -1,11 +1,10 @@
 """Exact de-duplication: group by a 128-bit content hash, keep the smallest id, compare bytes.
 
 Texts are equal when they agree after each run of ASCII white space becomes one
-space. Documents are hashed once; only (id, digest) rows are shuffled. Whole
-texts move a second time only for documents whose hash occurs more than once,
-keyed by document id, so a text copied into a third of all rows spreads over all
-tasks; the byte comparison groups by hash and text, which combines copies before
-they are shuffled.
+space. Documents are hashed once; only keys and digests are shuffled. Whole texts
+are read a second time only where their hash occurs more than once, and tasks
+combine equal texts before they shuffle them, so a text copied into a third of all
+rows moves about once per task.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.llm.corpus import WHITE_SPACE, read_table
+from wagebasket.llm.row_marks import keyed_rows, marked_rows, only_rows, smallest_row
 from wagebasket.sources.tables import materialize
 
 
@@ -23,6 +23,29 @@ def first_128_bits(digest: Column) -> Column:
     return F.substring(digest, 1, 16)
 
 
+def _classes(rows: DataFrame, id_col: str, text_col: str, content_hash: Callable[[Column], Column]) -> DataFrame:
+    """file, number, doc_id, digest and class of each row; rows of one class hold equal texts."""
+    text = F.regexp_replace(F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")), WHITE_SPACE, " ")
+    digest = F.unhex(F.sha2(text, 256))
+    digests = materialize(rows.select("file", "number", F.col(f"row.`{id_col}`").alias("doc_id"), digest.alias("digest"))
+                          .withColumn("class", content_hash(F.col("digest"))), "digests")
+
+    repeated = materialize(digests.groupBy("class").count().where("count > 1").select("class"), "repeated-hashes")
+    suspects = digests.join(repeated, "class", "left_semi").select("file", "number", F.lit(1).alias("times"))
+    texts = marked_rows(rows, suspects).where("times > 0").select("file", "number", text.alias("text"), digest.alias("digest")) \
+        .select("file", "number", "text", content_hash(F.col("digest")).alias("class"))
+    collisions = materialize(texts.select("class", "text").distinct().groupBy("class").count().where("count > 1").select("class"),
+                             "hash-collisions")
+    if collisions.isEmpty():
+        return digests
+    apart = materialize(texts.join(collisions, "class", "left_semi"), "colliding-texts")
+    names = apart.groupBy("class", "text").agg(F.min(F.struct("file", "number")).alias("first"))
+    own_class = F.concat("class", F.encode(F.to_json("first"), "utf-8"))
+    renamed = apart.join(names, ["class", "text"]).select("file", "number", own_class.alias("own_class"))
+    return materialize(digests.join(renamed, ["file", "number"], "left")
+                       .withColumn("class", F.coalesce("own_class", "class")).drop("own_class"), "digests")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      content_hash: Callable[[Column], Column] = first_128_bits) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
@@ -33,48 +56,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     one; rows that repeat both id and text share one result. An empty table
     gives an empty result; other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"),
-                        F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ").alias("text"))
-    digest = F.unhex(F.sha2("text", 256))
-    digests = materialize(
-        texts.select("doc_id", digest.alias("digest")).withColumn("hash", content_hash(F.col("digest"))), "digests")
-    repeated = materialize(
-        digests.groupBy("hash").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1"), "repeated-hashes")
-
-    suspects = digests.join(repeated.select("hash"), "hash", "left_semi").select("doc_id", "hash")
-    compared = texts.join(suspects, "doc_id").groupBy("hash", "text").agg(F.min("doc_id").alias("keep_id"))
-    collisions = materialize(compared.groupBy("hash").count().where("count > 1").select("hash"), "hash-collisions")
-
-    if collisions.isEmpty():
-        return _report(digests.join(repeated, "hash", "left"))
-    alike = digests.join(collisions, "hash", "left_anti").join(repeated, "hash", "left")
-    apart = texts.withColumn("digest", digest).withColumn("hash", content_hash(F.col("digest"))) \
-        .join(collisions, "hash", "left_semi")
-    by_text = apart.groupBy("hash", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return _report(alike).unionByName(_report(apart.join(by_text, ["hash", "text"])))
-
-
-def _report(rows: DataFrame) -> DataFrame:
+    digests = _classes(keyed_rows(docs), id_col, text_col, content_hash)
+    groups = materialize(digests.groupBy("class").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"), "duplicate-groups")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return rows.select("doc_id", keep_id.alias("keep_id"),
-                       F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                       F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-                       F.lower(F.hex("digest")).alias("text_sha256"))
+    return digests.join(groups, "class", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies, all columns unchanged; of rows repeating id and text one stays."""
-    report = exact_duplicates(docs)
-    dropped = materialize(report.where("NOT kept").select("doc_id"), "exact-copies")
-    stays = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    again = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if again.isEmpty():
-        return stays
-    once = stays.join(again, "doc_id", "left_semi").select(docs.columns) \
-        .withColumn("_same", F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")) \
-        .dropDuplicates(["doc_id", "_same"]).drop("_same")
-    return stays.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """``docs`` with one row of each text, the one with the smallest id; all columns unchanged.
+
+    Rows that share an id but not their text are different documents. Texts stay
+    where they are: see :mod:`wagebasket.llm.row_marks`.
+    """
+    rows = keyed_rows(docs)
+    first = _classes(rows, "doc_id", "text", first_128_bits).groupBy("class").agg(smallest_row("doc_id").alias("first"))
+    return only_rows(rows, first.select("first.file", "first.number"))
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

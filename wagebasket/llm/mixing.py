@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.corpus import WORD, read_table
+from wagebasket.llm.row_marks import keyed_rows, marked_rows
 from wagebasket.sources.tables import materialize
 
 BLOCK = 128
 SETTLED = 1e-9
-UNIT = ("doc_id long, source_no int, size_class int, slot long, size long, source_size long, target double, "
+UNIT = ("file long, number long, doc_id long, source_no int, size_class int, slot long, size long, source_size long, target double, "
         "copies long, part double, draw double")
 
 
@@ -116,11 +117,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Returns one row per row of ``docs``: doc_id, size (words), source_size,
     target (both of its source), copies and taken (size times copies). A null
     text has size 0; a null source is a source of its own; a source without
-    words has target 0. No document is taken more than ``max_copies`` times.
+    words has target 0. No document is taken more than ``max_copies`` times. Rows
+    that repeat an id are documents of their own.
     """
+    return _mixed(keyed_rows(docs), weights, share, max_copies, seed).drop("file", "number")
+
+
+def _mixed(keyed: DataFrame, weights: Sequence[float], share: float, max_copies: int, seed: int) -> DataFrame:
+    """:func:`mix_sources` for keyed rows, with their file and number."""
     sizes = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                    F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+        keyed.select("file", "number", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.source").cast("string").alias("source"),
+                     F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1.0) * 4).cast("int")), "document-sizes")
     classes = sizes.groupBy("source", "size_class").agg(F.count("*").alias("n_docs"), F.sum("size").alias("words"))
     classes = materialize(classes, "size-classes")
@@ -155,16 +162,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     for more in settled[1:]:
         rows = rows.unionByName(more)
     copies = F.col("copies") + F.col("part").cast("long")
-    return rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
+    return rows.select("file", "number", "doc_id", "size", "source_size", "target", copies.alias("copies"),
                        (F.col("size") * copies).alias("taken"))
 
 
-def take_mixture(docs: DataFrame, **options) -> DataFrame:
+def take_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_copies: int = 2,
+                 seed: int = 0) -> DataFrame:
     """The mixture itself: ``docs`` with each row repeated as often as :func:`mix_sources` takes it."""
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")) \
-        .agg(F.max("copies").alias("_copies"))
-    taken = docs.join(materialize(copies, "mixing-copies"), docs.doc_id.eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    rows = keyed_rows(docs)
+    copies = _mixed(rows, weights, share, max_copies, seed).select("file", "number", F.col("copies").alias("times"))
+    return marked_rows(rows, copies, max_copies).where("times > 0") \
+        .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train: Column, label
     return AttentionModel(KINDS + 4).fit(np.concatenate(rows).astype(float), starts, truth)
 
 
+def _scores(model: AttentionModel | None, texts: pa.Array) -> np.ndarray:
+    """Scores of a batch of texts; passages of a few hundred texts are held at once."""
+    scores = np.full(len(texts), 0.5)
+    for at in range(0, len(texts) if model else 0, 500):
+        bags = [passages(t.as_py()) for t in texts.slice(at, 500)]
+        scores[at:at + 500] = model.predict(np.concatenate(bags), np.cumsum([0] + [len(b) for b in bags[:-1]]))
+    return scores
+
+
 def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """doc_id and score (0 to 1, higher: better) of every document, over its whole text.
 
@@ -153,14 +162,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                if model is None:
-                    scores = np.full(part.num_rows, 0.5)
-                else:
-                    bags = [passages(t.as_py()) for t in part["text"]]
-                    scores = model.predict(np.concatenate(bags), np.cumsum([0] + [len(b) for b in bags[:-1]]))
-                yield pa.record_batch({"doc_id": part["doc_id"], "score": pa.array(scores, pa.float64())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(_scores(model, batch["text"]), pa.float64())})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(run, "doc_id long, score double")
@@ -184,17 +186,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def accepted_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
+    """``docs`` whose own text the model scores as good, all columns unchanged; nothing is joined or shuffled."""
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(_scores(model, text), pa.float64())
+
+    return docs.where(F.arrow_udf(score, "double")(F.col("text").cast("string")) >= GOOD)
+
+
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the quality model rejects, all columns unchanged.
+    """``docs`` without those that a quality model trained on ``labels`` rejects, all columns unchanged.
 
     Labels of one class train no model; then nothing is rejected.
     """
     model = train_quality_model(docs, labels, ~_held_out())
-    if model is None:
-        return docs
-    rejected = materialize(score_quality(docs, model).where(F.col("score") < GOOD).select(F.col("doc_id").alias("_id")),
-                           "rejected-documents")
-    return docs.join(rejected, docs.doc_id == F.col("_id"), "left_anti")
+    return docs if model is None else accepted_documents(docs, model)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

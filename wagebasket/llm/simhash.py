@@ -1,16 +1,17 @@
 """Near-duplicates by SimHash fingerprints, searched with a Gray-order hierarchical index.
 
 Every text gets a 64-bit fingerprint of its word shingles. To find all pairs
-within ``max_bits`` differing bits, the 64 bits are cut into ``max_bits + 1``
-bands: two fingerprints that close agree on at least one whole band. For each
-band the distinct fingerprints are rotated so that the band leads and sorted by
-Gray rank, which puts equal bands and then similar bit patterns side by side.
+within ``max_bits`` differing bits, the 64 bits are cut into blocks: two
+fingerprints that close agree on all but ``max_bits`` of them. For each choice of
+blocks to agree on, the distinct fingerprints are reordered so that these lead and
+sorted by Gray rank, which puts equal leading patterns and then similar ones side
+by side. The number of blocks grows with the number of fingerprints.
 Runs of the sorted order form the leaves of the index. A leaf, and groups of
 members inside it, carry the bits that all their members share; a search adds up
 the differing bits from the top down and drops a whole group once the sum
 exceeds the limit.
 
-Sorting by range splits a band value that very many fingerprints share into many
+Sorting by range splits a pattern that very many fingerprints share into many
 leaves, so no task ever holds a whole group. A comparison of two leaves returns
 a spanning forest of the links it found rather than all pairs.
 """
@@ -18,7 +19,7 @@ a spanning forest of the links it found rather than all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.components import connected_components
 from wagebasket.llm.corpus import read_table, runs
+from wagebasket.llm.row_marks import keyed_rows, only_rows, smallest_row
 from wagebasket.sources.tables import materialize
 
 BITS = 64
 LEAF_SIZE = 256
 GROUP_SIZE = 16
+PAIRS_PER_ROW = 200  # comparisons that cost as much as sorting one more row
 SEED = 42
 
 
@@ -61,21 +64,47 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every row of ``docs``."""
+    """``docs`` (doc_id, text and any key columns) with each text replaced by its fingerprint, 64 bits as a long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64,
                                  batch.num_rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({**{c: batch[c] for c in keys}, "fingerprint": pa.array(prints.view(np.int64))})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    keys = [c for c in rows.columns if c != "text"]
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in [*keys, "fingerprint"]))
 
 
-def _bands(max_bits: int) -> list[tuple[int, int]]:
-    """(first bit from the top, width) of each band."""
-    cuts = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+def search_orders(count: int, max_bits: int) -> list[tuple[list[tuple[int, int]], int]]:
+    """Orders of the 64 bits in which ``count`` fingerprints are sorted to find all close pairs.
+
+    The bits are cut into blocks. Two fingerprints that differ in ``max_bits`` bits
+    agree on all but ``max_bits`` blocks, so every choice of that many blocks leads
+    one order. More blocks mean more orders but longer leading patterns, shared by
+    fewer strangers; the number of blocks with the least work is taken. Returns
+    each order's blocks (lowest bit, width) and the width of its leading pattern.
+    """
+    def orders(blocks: int) -> list[tuple[list[tuple[int, int]], int]]:
+        cuts = [BITS * i // blocks for i in range(blocks + 1)]
+        parts = [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+        return [([*lead, *(p for p in parts if p not in lead)], sum(width for _, width in lead))
+                for lead in combinations(parts, blocks - max_bits)]
+
+    def work(plan: list[tuple[list[tuple[int, int]], int]]) -> float:
+        return sum(count + count ** 2 / 2 ** width / PAIRS_PER_ROW for _, width in plan)
+
+    return min((orders(blocks) for blocks in range(max_bits + 1, min(max_bits + 5, BITS) + 1)), key=work)
+
+
+def reordered(bits: Column, blocks: list[tuple[int, int]]) -> Column:
+    """The fingerprint with its blocks (lowest bit, width) put into the given order, first block on top."""
+    out, free = F.lit(0).cast("long"), BITS
+    for low, width in blocks:
+        free -= width
+        part = F.shiftrightunsigned(F.shiftleft(bits, BITS - low - width), BITS - width)
+        out = out.bitwiseOR(F.shiftleft(part, free))
+    return out
 
 
 def gray_rank(bits: Column) -> Column:
@@ -88,14 +117,13 @@ def gray_rank(bits: Column) -> Column:
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows sorted by band and Gray rank into leaves with the bits that all members share."""
     for table, edges in runs(batches, ["band", "value"], LEAF_SIZE):
-        band, value, prints, ids = (table[c].to_numpy() for c in ("band", "value", "fingerprint", "doc_id"))
+        band, value, prints = (table[c].to_numpy() for c in ("band", "value", "fingerprint"))
         starts = edges[:-1]
         ones, zeros = np.bitwise_and.reduceat(prints, starts), np.bitwise_and.reduceat(~prints, starts)
         yield pa.record_batch({
-            "band": pa.array(band[starts]), "value": pa.array(value[starts]), "leaf": pa.array(ids[starts]),
+            "band": pa.array(band[starts]), "value": pa.array(value[starts]), "leaf": pa.array(prints[starts]),
             "shared": pa.array(ones | zeros), "pattern": pa.array(ones),
-            "prints": pa.array([prints[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-            "ids": pa.array([ids[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+            "prints": pa.array([prints[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,44 +170,41 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
 def near_duplicate_components(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Group documents linked by fingerprints with at most ``max_bits`` differing bits.
 
-    ``prints`` is a stored table of doc_id and fingerprint. Returns doc_id,
-    fingerprint (long) and component_id, the smallest doc_id reachable. Rows
-    without an id get the component of their fingerprint, if it has one.
+    ``prints`` is a stored table of doc_id and fingerprint, which may have more
+    columns. Adds group (one number per group of linked fingerprints) and
+    component_id, the smallest doc_id of the group; null if none of its rows has one.
     """
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
-    bands = F.array(*[F.struct(F.lit(i).alias("band"), F.lit(first).alias("first"), F.lit(width).alias("width"))
-                      for i, (first, width) in enumerate(_bands(max_bits))])
-    turned = F.expr("shiftleft(fingerprint, b.first) | if(b.first = 0, 0L, shiftrightunsigned(fingerprint, 64 - b.first))")
-    banded = distinct.where("doc_id IS NOT NULL").select("*", F.explode(bands).alias("b")) \
-        .withColumn("turned", turned) \
-        .select("doc_id", "fingerprint", F.col("b.band").alias("band"),
-                F.expr("shiftrightunsigned(turned, 64 - b.width)").alias("value"), gray_rank(F.col("turned")).alias("rank"))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "fingerprints")
+    orders = F.array(*[F.struct(F.lit(i).alias("band"), F.lit(BITS - width).alias("rest"),
+                                reordered(F.col("fingerprint"), blocks).alias("turned"))
+                       for i, (blocks, width) in enumerate(search_orders(distinct.count(), max_bits))])
+    banded = distinct.select("fingerprint", F.explode(orders).alias("o")).select(
+        "fingerprint", "o.band", F.expr("shiftrightunsigned(o.turned, o.rest)").alias("value"), gray_rank(F.col("o.turned")).alias("rank"))
     leaves = materialize(
         banded.repartitionByRange("band", "rank").sortWithinPartitions("band", "rank").mapInArrow(
-            _leaves, "band int, value long, leaf long, shared long, pattern long, prints binary, ids binary"),
-        "gray-index")
+            _leaves, "band int, value long, leaf long, shared long, pattern long, prints binary"), "gray-index")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for row in zip(*(batch[c].to_pylist() for c in ("prints", "ids", "other_prints", "other_ids"))):
-                left, left_ids, right, right_ids = (np.frombuffer(x, np.int64) for x in row)
+            for row in zip(batch["prints"].to_pylist(), batch["other_prints"].to_pylist()):
+                left, right = (np.frombuffer(x, np.int64) for x in row)
                 i, j = close_pairs(left.view(np.uint64), right.view(np.uint64), max_bits)
-                a, b = left_ids[i], right_ids[j]
+                a, b = left[i], right[j]
                 links += spanning_forest(a[a != b], b[a != b])
             yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()),
                                    "b": pa.array([y for _, y in links], pa.int64())})
 
     other = leaves.select("band", "value", *[F.col(c).alias(f"other_{c}")
-                                             for c in ("leaf", "shared", "pattern", "prints", "ids")])
+                                             for c in ("leaf", "shared", "pattern", "prints")])
     differing = F.expr("bit_count((pattern ^ other_pattern) & shared & other_shared)")
     pairs = leaves.join(other, ["band", "value"]).where((F.col("leaf") <= F.col("other_leaf")) & (differing <= max_bits))
-    links = pairs.select("prints", "ids", "other_prints", "other_ids").mapInArrow(compare, "a long, b long")
-    components = connected_components(links)
-    resolved = materialize(
-        distinct.join(components, distinct.doc_id == components.node, "left")
-        .select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")), "fingerprint-components")
-    return prints.join(resolved, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    links = pairs.select("prints", "other_prints").mapInArrow(compare, "a long, b long")
+    grouped = materialize(distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+                          .select("fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("group")), "print-groups")
+    lowest = materialize(grouped.groupBy("group").agg(F.min("lowest").alias("component_id")), "group-ids")
+    resolved = materialize(grouped.join(lowest, "group").select("fingerprint", "group", "component_id"), "fingerprint-components")
+    return prints.join(resolved, "fingerprint")
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -187,14 +212,19 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 
     Null and empty texts have fingerprint zero and are linked like any other.
     """
-    return near_duplicate_components(materialize(fingerprints(docs, shingle_words), "simhash"), max_bits)
+    prints = materialize(fingerprints(docs.select("doc_id", "text"), shingle_words), "simhash")
+    return near_duplicate_components(prints, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns unchanged."""
-    groups = simhash_components(docs, shingle_words, max_bits)
-    dropped = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")), "near-copies")
-    return docs.join(dropped, docs.doc_id == F.col("_id"), "left_anti")
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id; all columns unchanged.
+
+    Rows are told apart by their place in the table, so a repeated id loses no text.
+    """
+    rows = keyed_rows(docs)
+    prints = materialize(fingerprints(rows.select("file", "number", "row.doc_id", "row.text"), shingle_words), "simhash")
+    first = near_duplicate_components(prints, max_bits).groupBy("group").agg(smallest_row("doc_id").alias("first"))
+    return only_rows(rows, first.select("first.file", "first.number"))
 
 
 def simhash_report(spark: SparkSession, data_dir: str) -> DataFrame:
