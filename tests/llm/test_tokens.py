@@ -32,7 +32,7 @@ def test_encoding_matches_tiktoken(spark):
 def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     docs = spark.createDataFrame([(3 * i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, part int")
-    token_files.write_token_files(docs, str(tmp_path / "t"), path, end_id=2)
+    token_files.write_token_files(docs, str(tmp_path / "t"), path, end_id=2, part_tokens=1000)
     rows = token_files.token_positions(token_files.read_token_files(spark, str(tmp_path / "t"))).orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(path), 0
     assert len(rows) == len(TEXTS)
@@ -42,6 +42,16 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_repeated_ids_have_one_order(spark, tmp_path):
+    docs = spark.createDataFrame([(i % 3 if i % 4 else None, f"text {i % 5} " * (i % 5)) for i in range(60)], "doc_id long, text string")
+    places = []
+    for n in (1, 7):
+        token_files.write_token_files(docs.repartition(n), str(tmp_path / str(n)), os.path.join(FOLDER, "byte_bpe_50k.json"), 2, 50)
+        rows = token_files.token_positions(token_files.read_token_files(spark, str(tmp_path / str(n)))).collect()
+        places.append(sorted(tuple(r)[1:] + (r.doc_id is None, r.doc_id or 0) for r in rows))
+    assert places[0] == places[1] and len({p[0] for p in places[0]}) == 60
+
+
 @pytest.mark.parametrize("counts", [[7], [1, 1], [1, 1, 2, 4, 8, 16, 32, 64, 128, 256], [5] * 100, list(range(1, 3000))])
 def test_codes_are_limited_and_decodable(counts):
     rng = np.random.default_rng(1)
@@ -62,4 +72,4 @@ def test_words_with_signs_have_the_ids_of_the_whole_text():
     draw = random.Random(5)
     texts = ["".join(draw.choice(pieces) + draw.choice(["", " "]) for _ in range(draw.randrange(30))) for _ in range(2000)]
     whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [e.ids for e in whole]
+    assert [ids.tolist() for ids in words.encode(texts)] == [e.ids for e in whole]

@@ -69,10 +69,15 @@ _OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 
 
+def opens_space(text: str) -> bool:
+    """Whether some space of a text stands before white space or its end."""
+    return _OPEN_SPACE.search(text) is not None
+
+
 def spaced_words(text: str) -> list[str]:
     """Cut a text at every space that stands before a non-space character; that space itself is left out.
 
     Byte-level tokenisers always start a new piece there, so the parts can be
     encoded apart (with their space put back) and the results joined.
     """
-    return text.split(" ") if _OPEN_SPACE.search(text) is None else _WORD_SPACE.split(text)
+    return _WORD_SPACE.split(text) if opens_space(text) else text.split(" ")

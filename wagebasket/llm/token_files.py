@@ -2,10 +2,12 @@
 
 The ids of all documents are counted once; the counts give every id a codeword
 of limited length. The table holds one row per document, in folders ``part=0``,
-``part=1``, ... that follow each other in doc_id order and are sorted inside:
+``part=1``, ... that follow each other in doc_id order and are sorted inside (rows
+that repeat an id by length, then checksum, so that reruns agree):
 
 * ``payload``: the codewords, first bit first, filled up to whole bytes;
-* ``n_tokens``, and ``checkpoints``: the bit offset of every 1024th id.
+* ``n_tokens``, and ``checkpoints``: the bit offset of every 1024th id;
+* ``ids_crc32``: the checksum of the ids as little-endian unsigned 32-bit integers.
 
 Every stretch between checkpoints decodes on its own with one table lookup per
 id, so a reader decodes thousands of stretches side by side. The codeword
@@ -23,27 +25,24 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.corpus import read_table, spaced_words
+from wagebasket.llm.corpus import opens_space, read_table, spaced_words
 from wagebasket.sources.tables import fresh_folder, materialize, table_root
 
 STRETCH = 1024
 REMEMBERED_WORDS = 600_000
-ROWS = 500
-ROW = "part int, doc_id long, n_tokens long, checkpoints binary, payload binary"
-
-
-class _Words(dict):
-    """Ids of words as bytes; words beyond the limit are kept only for the texts at hand."""
-
-    def __missing__(self, word: str) -> bytes:
-        return self.now[word]
+TEXTS, ROWS = 2000, 500  # tokenised and packed at once
+ROW = "doc_id long, n_tokens long, ids_crc32 long, checkpoints binary, payload binary"
 
 
 class WordTokenizer:
-    """The tokenizers library, asked once per word instead of once per occurrence."""
+    """The tokenizers library, asked once per word instead of once per occurrence.
+
+    Ids are kept as bytes of ``kind``, the smallest unsigned integers that hold the vocabulary.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -54,10 +53,11 @@ class WordTokenizer:
         names = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(names.values()) + 1, bool)  # ids whose text starts with a space
         self.opens[[i for name, i in names.items() if name.startswith("Ġ")]] = True
-        self.words = _Words()
+        self.kind = np.dtype("<u2" if len(self.opens) <= 65536 else "<u4")
+        self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> dict[str, bytes]:
         """Ids of " " + word for each new word, by encoding many in one text and cutting before each space.
@@ -71,7 +71,7 @@ class WordTokenizer:
         for at in range(0, len(plain), 20000):
             words = plain[at:at + 20000]
             ids = self._encode([" " + " ".join(words)])[0]
-            cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
+            cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.kind.itemsize
             data = ids.tobytes()
             learned.update(zip(words, [data[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())], strict=True))
         tails = list({w[len(stem):] for w, stem in signed.items()})
@@ -82,21 +82,40 @@ class WordTokenizer:
         learned.update(zip(rest, [i.tobytes() for i in self._encode([" " + w for w in rest])]))
         return learned
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts as little-endian unsigned 32-bit integers.
-
-        A text that spells out a special token is encoded in one go.
-        """
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        split = [[] if i in set(whole) else spaced_words(t) for i, t in enumerate(texts)]
-        new = set().union(*(filterfalse(self.words.__contains__, s[1:]) for s in split))
-        self.words.now = self._learn(new)
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of " " + word for distinct words; those beyond the limit are learned anew each time."""
+        found = list(map(self.words.get, words))
+        learned = self._learn({w for w, ids in zip(words, found) if ids is None})
         if len(self.words) < REMEMBERED_WORDS:
-            self.words.update(self.words.now)
-        first = self._encode([s[0] if s else "" for s in split])
-        out = [b"".join([f.tobytes(), *map(self.words.__getitem__, s[1:])]) for f, s in zip(first, split)]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = ids.tobytes()
+            self.words.update(learned)
+        return [learned[w] if ids is None else ids for w, ids in zip(words, found)]
+
+    def _join(self, split: pa.ListArray) -> list[np.ndarray]:
+        """Ids of texts that are split into words: distinct words are looked up and their ids copied to each occurrence."""
+        edges, coded = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        first = split.flatten().take(pa.array(edges[:-1])).to_pylist()
+        ids = self._look_up(coded.dictionary.to_pylist()) + [i.tobytes() for i in self._encode(first)]
+        word = coded.indices.to_numpy().astype(np.int64)
+        word[edges[:-1]] = np.arange(len(first)) + len(coded.dictionary)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        start, count = (np.cumsum(size) - size)[word], size[word]
+        end = np.cumsum(count)
+        every = np.frombuffer(b"".join(ids), self.kind)[np.repeat(start - end + count, count) + np.arange(end[-1])]
+        return np.split(every, end[edges[1:-1] - 1])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts. A text that spells out a special token is encoded in one go."""
+        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
+        rest = sorted(set(range(len(texts))).difference(whole))
+        spaced = [i for i in rest if opens_space(texts[i])]
+        simple = sorted(set(rest).difference(spaced))
+        out: list[np.ndarray] = [np.zeros(0, self.kind)] * len(texts)
+        for rows, encoded in [
+                (whole, lambda: self._encode([texts[i] for i in whole])),
+                (spaced, lambda: self._join(pa.array([spaced_words(texts[i]) for i in spaced], pa.list_(pa.string())))),
+                (simple, lambda: self._join(pc.split_pattern(pa.array([texts[i] for i in simple], pa.string()), " ")))]:
+            for i, ids in zip(rows, encoded() if rows else []):
+                out[i] = ids
         return out
 
 
@@ -201,29 +220,25 @@ def decode(payloads: list[bytes], marks: list[bytes], counts: np.ndarray, code:
     return np.split(flat, np.cumsum(counts)[:-1])
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part_tokens: int = 16_000_000) -> None:
     """Encode every whole text and write ids under ``path``, each document closed by ``end_id``.
 
     A null text has the end id only. Documents are tokenised once; their ids wait
     in a scratch table while they are counted. The driver sees one count per id
-    of the vocabulary and one cut per part.
+    of the vocabulary. A part holds about ``part_tokens`` ids (some 25 MB).
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cuts = np.unique(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)) if parts > 1 else []
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = load(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        narrow = len(tokenizer.opens) <= 65536
+        tokenizer = load(tokenizer_path)
+        end = np.array([end_id], tokenizer.kind)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                ids = [i + end for i in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
-                if narrow:
-                    ids = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids]
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids = [np.append(i, end).tobytes() for i in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary()),
-                                       "width": pa.array([2 if narrow else 4] * len(ids), pa.int32())})
+                                       "width": pa.array([tokenizer.kind.itemsize] * len(ids), pa.int32())})
 
     def numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [np.frombuffer(i, f"<u{w}") for i, w in zip(batch["ids"].to_pylist(), batch["width"].to_pylist())]
@@ -254,13 +269,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 part = batch.slice(at, ROWS)
                 docs_ids = numbers(part)
                 payloads, marks = code.encode(docs_ids)
-                where = np.searchsorted(cuts, part["doc_id"].fill_null(-1).to_numpy(), side="right")
                 yield pa.record_batch({
-                    "part": pa.array(where, pa.int32()), "doc_id": part["doc_id"],
-                    "n_tokens": pa.array([len(d) for d in docs_ids], pa.int64()),
+                    "doc_id": part["doc_id"], "n_tokens": pa.array([len(d) for d in docs_ids], pa.int64()),
+                    "ids_crc32": pa.array([zlib.crc32(d.astype("<u4")) for d in docs_ids], pa.int64()),
                     "checkpoints": pa.array(marks, pa.binary()), "payload": pa.array(payloads, pa.binary())})
 
-    ids.mapInArrow(pack, ROW).repartition("part").sortWithinPartitions("part", "doc_id") \
+    parts = int(counts["n"].to_numpy().sum()) // part_tokens + 1
+    ids.mapInArrow(pack, ROW).repartitionByRange(parts, "doc_id", "n_tokens", "ids_crc32") \
+        .withColumn("part", F.spark_partition_id()).sortWithinPartitions("part", "doc_id", "n_tokens", "ids_crc32") \
         .write.partitionBy("part").option("compression", "none").parquet(f"{path}/ids")
 
 
@@ -278,7 +294,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch({"part": part["part"], "doc_id": part["doc_id"],
                                        "ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())})
 
-    return spark.read.schema(ROW).parquet(f"{path}/ids") \
+    return spark.read.schema(f"{ROW}, part int").parquet(f"{path}/ids") \
         .select("part", "doc_id", "n_tokens", "checkpoints", "payload").mapInArrow(unpack, "part int, doc_id long, ids binary")
 
 
@@ -286,10 +302,11 @@ def token_positions(tokens: DataFrame) -> DataFrame:
     """Where each document starts in the whole sequence: doc_id, start, n_tokens, ids_crc32."""
     rows = materialize(tokens.select("part", "doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
                                      F.crc32("ids").alias("ids_crc32")), "token-counts")
+    order = ["doc_id", "n_tokens", "ids_crc32"]
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = materialize(rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
         F.col("part"), F.coalesce(F.sum("size").over(before.orderBy("part")), F.lit(0)).alias("offset")), "part-offsets")
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("inside", F.coalesce(inside, F.lit(0))).join(parts, "part") \
         .select("doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
