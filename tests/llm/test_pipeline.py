@@ -65,7 +65,7 @@ def test_whole_run_encodes_what_the_stages_keep(spark, docs):
     pairs = bpe.load(bpe.multilingual_ranks())
     decoded = Counter(pairs.decode(r.ids).decode() for r in tokens)
     assert set(decoded) <= {t or "" for t in TEXTS} and max(decoded.values()) <= 2
-    assert all(sum((t or "") in decoded for t in group) <= 1 for group in close_groups(set(TEXTS)))
+    assert all(len({t or "" for t in group} & set(decoded)) <= 1 for group in close_groups(set(TEXTS)))
 
 
 def test_rejected_documents_are_judged_by_their_own_text(spark, medium_dir):

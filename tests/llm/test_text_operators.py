@@ -1,5 +1,6 @@
 """Scores by held-out accuracy; mixing, chat and licences by their exact definitions."""
 
+import math
 import re
 from collections import defaultdict
 
@@ -80,21 +81,29 @@ def test_conversations_read_back_exactly(spark):
     assert chat.conversation_digests(frame.limit(0)).count() == 0
 
 
-def test_license_places_match_brute_force(spark):
+def test_license_notices_match_brute_force(spark):
+    """Made-up texts: notices whole, cut, repeated, out of order, and templates whose words stand apart."""
+    whole = [t.notice for t in licenses.TEMPLATES]
     texts = [None, "", "CC BY cc by-nc 4.0", "all rights RESERVED. All rights reserved", "general public\nlicense general public",
              "Released under the MIT License.", "cc  by " * 500, "écc by", "GNU General Public License, version 3",
-             "Licensed under the Apache License, Version 2.0."]
+             "by cc rights all reserved license mit", *whole, " ".join(whole), *[w.split(" ", 1)[1] for w in whole], "plain text", "plain text"]
     rows = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    phrases = {t.label: t.words for t in licenses.TEMPLATES if t.core}
+    split = [re.findall(licenses.WORD, (t or "").lower()) for t in texts]
+    weigh = lambda w: math.log((len(texts) + 1) / (sum(w in s for s in split) + 1)) + 1e-6
     for r in rows:
-        words = re.findall(licenses.WORD, (texts[r.doc_id] or "").lower())
-        places = [(i, label) for label, p in phrases.items() for i in range(len(words)) if words[i:i + len(p)] == p]
-        assert (r.n_words, r.n_core) == (len(words), len(places))
-        assert r.core_labels == ",".join(sorted({label for _, label in places}))
-        assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
-        assert 0 <= r.score <= 1
-    found = {r.doc_id: r.labels for r in rows}
-    assert (found[5], found[9], found[2]) == ("mit", "apache", "cc-by,cc-by-nc")
+        words = split[r.doc_id]
+        places = [(i, t) for t in licenses.TEMPLATES for i in range(len(words)) if words[i:i + len(t.words)] == t.words]
+        core = [(i, t.label) for i, t in places if t.core]
+        assert (r.n_words, r.n_core) == (len(words), len(core))
+        assert r.core_labels == ",".join(sorted({label for _, label in core}))
+        assert r.labels == ",".join(sorted({t.label for _, t in places}))
+        assert (r.first_word, r.last_word) == ((min(core)[0], max(core)[0]) if core else (None, None))
+        best = 0
+        for i, t in places:
+            notice = t.notice.split()
+            there = [w for k, w in enumerate(notice) if 0 <= i - t.offset + k < len(words) and words[i - t.offset + k] == w]
+            best = max(best, sum(map(weigh, there)) / sum(map(weigh, notice)))
+        assert r.score == pytest.approx(best)
 
 
 def test_without_a_quality_model_all_documents_stay(spark):

@@ -1,18 +1,21 @@
 """Find licence notices with a positional index of their rare words.
 
-Every licence template has a mandatory key phrase and a fuller notice. The rarest
-word of each key phrase, by document frequency over the whole corpus, is its
-entry in the index. A document is scanned once for those words; each occurrence
-fixes where the template would have to start, and the key phrase is verified
-there word by word. The share of the notice that stands around it, weighted by
-rarity, is the score. Everything is an expression on one row: no joins, no shuffles
-beyond the document frequencies.
+Every licence template has a mandatory key phrase and a fuller notice. The index
+holds the words of the phrases with their places in the template. For each
+document, its rarest licence words are looked up: the two of each phrase that have
+the highest inverse document frequency over the whole corpus. Every occurrence of
+such a word implies where the template would have to start; the starts that both
+words imply are intersected, and only there the phrase is verified word by word.
+The share of the notice that stands around it, weighted by rarity, is the score.
+Everything is an expression on one row: no joins, no shuffles beyond the document
+frequencies.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,11 @@ class Template:
     def words(self) -> list[str]:
         return self.phrase.split()
 
+    def rarest(self, rarity: dict[str, float], count: int = 2) -> list[tuple[str, int]]:
+        """The phrase's ``count`` places with the rarest words: word and place, the first of equals."""
+        places = sorted(range(len(self.words)), key=lambda i: (-rarity[self.words[i]], i))
+        return [(self.words[i], i) for i in places[:count]]
+
     @property
     def offset(self) -> int:
         """Where the phrase starts in the notice, in words."""
@@ -86,15 +94,16 @@ def license_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES
     texts have no words and score 0.
     """
     rarity = word_rarity(docs, templates)
-    anchors = [max(range(len(t.words)), key=lambda i: (rarity[t.words[i]], -i)) for t in templates]
-    entries = sorted({t.words[a] for t, a in zip(templates, anchors)})
-    rows = docs.select("doc_id", text_words(F.col("text")).alias("words")) \
-        .withColumn("entries", F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(entries), i))))
+    index = [t.rarest(rarity) for t in templates]
+    indexed = sorted({word for postings in index for word, _ in postings})
+    rows = docs.select("doc_id", text_words(F.col("text")).alias("words")).withColumn(
+        "found", F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("at"))))))
 
-    def places(t: Template, anchor: int) -> Column:
-        starts = F.transform("entries", lambda i: i - anchor)
-        return F.filter(starts, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(t.words))
-                                                      == F.array(*[F.lit(w) for w in t.words])))
+    def places(t: Template, postings: list[tuple[str, int]]) -> Column:
+        implied = [F.transform(F.filter("found", lambda f: f["word"] == word), lambda f: f["at"] - offset)
+                   for word, offset in postings]
+        return F.filter(reduce(F.array_intersect, implied), lambda s: (s >= 0) & (
+            F.slice("words", F.greatest(s, F.lit(0)) + 1, len(t.words)) == F.array(*[F.lit(w) for w in t.words])))
 
     def share(t: Template, found: str) -> Column:
         weights = [rarity[w] for w in t.notice.split()]
@@ -102,7 +111,7 @@ def license_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES
                                 for i, w in enumerate(t.notice.split())), F.lit(0.0))
         return F.coalesce(F.array_max(F.transform(found, around)) / sum(weights), F.lit(0.0))
 
-    rows = rows.select("*", *[places(t, a).alias(f"at_{k}") for k, (t, a) in enumerate(zip(templates, anchors))])
+    rows = rows.select("*", *[places(t, p).alias(f"at_{k}") for k, (t, p) in enumerate(zip(templates, index))])
     core = F.concat(*[F.col(f"at_{k}") for k, t in enumerate(templates) if t.core])
     labels = lambda only_core: F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(
         *[F.when(F.size(f"at_{k}") > 0, t.label) for k, t in enumerate(templates) if t.core or not only_core])))), ",")
