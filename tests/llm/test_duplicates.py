@@ -107,8 +107,7 @@ def test_embedding_links_match_brute_force(spark):
     unit = np.stack(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     near = unit @ unit.T >= 0.9
     want = brute_components(range(len(vectors)), lambda a, b: near[a, b])
-    agree = sum((got[i].n_links, got[i].component_id) == (near[i].sum() - 1, want[i]) for i in want)
-    assert agree >= 0.98 * len(want) and all(got[i].n_links <= near[i].sum() - 1 for i in want)
+    assert {i: (got[i].n_links, got[i].component_id) for i in want} == {i: (near[i].sum() - 1, want[i]) for i in want}
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(10_000, 10_006))
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 

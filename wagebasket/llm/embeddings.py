@@ -2,20 +2,24 @@
 
 Every vector keeps two short lists of its nearest known neighbours, one within its
 connected component and one outside, so that a crowd of close vectors never hides
-the way to another. Lists start from cells: runs of vectors that are close in a
+the way to another. A list that is full of links may hide more of them and doubles
+in the next round. Lists start from cells: runs of vectors that are close in a
 random direction's order. Then the neighbours of a vector meet each other, since a
 neighbour's neighbour is likely a neighbour, and lists keep the best. Lists only
 decide who meets: every link seen joins its components, whatever its rank.
 
-An audit compares a bounded set of vectors with all others, a new set each round.
-Rounds end when neither meetings nor audit join components any more, or when every
-vector was audited. Then all members of each component are compared, in blocks.
+An audit compares a bounded set of vectors with all others, a new set each round,
+and measures recall: the share of their links that lie within known components.
+Rounds end when an audit reaches the wanted recall and nothing joined any more, or
+when every vector was audited. Then all members of each component are compared, in
+blocks; each pair of blocks is a task of its own, so large components spread.
 Links are decided in double precision everywhere, so one just above the threshold
 joins components too. Equal vectors are one node with a count throughout.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +31,8 @@ from wagebasket.llm.components import connected_components
 from wagebasket.llm.corpus import read_table, runs
 from wagebasket.sources.tables import materialize
 
+log = logging.getLogger(__name__)
+
 LIST_SIZE = 6
 CELL_SIZE = 128
 BLOCK_SIZE = 128
@@ -141,8 +147,11 @@ def _first_lists(nodes: DataFrame, directions: range, threshold: float) -> DataF
     return _meet(placed, ["size", "cell", "code", "node"], threshold)
 
 
-def _best(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The LIST_SIZE nearest distinct neighbours of each node within its component, and as many outside."""
+def _best(candidates: DataFrame, components: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """The LIST_SIZE nearest distinct neighbours of each node within its component, and as many outside.
+
+    Links may take twice the places of the round before.
+    """
     from pyspark.sql import Window
 
     of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
@@ -150,19 +159,28 @@ def _best(candidates: DataFrame, components: DataFrame) -> DataFrame:
         .join(of("other"), "other").join(of("node"), "node") \
         .withColumn("within", F.col("node_component") == F.col("other_component"))
     rank = F.row_number().over(Window.partitionBy("node", "within").orderBy(F.desc("cosine"), "other"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE).select("node", "other", "cosine")
+    return rows.withColumn("rank", rank)\
+        .where((F.col("rank") <= LIST_SIZE) | ((F.col("cosine") >= threshold) & (F.col("rank") <= LIST_SIZE << turn))) \
+        .select("node", "other", "cosine")
 
 
-def _neighbours_meet(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Neighbours of each node, in both directions, and the node itself meet in a cell of its own."""
+def _neighbours_meet(lists: DataFrame, nodes: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Neighbours of each node, in both directions, and the node itself meet in a cell of its own.
+
+    A node with very many neighbours has several runs in its cell, of others in every round.
+    """
     both = lists.select(F.col("node").alias("cell"), F.col("other").alias("member")) \
         .union(lists.select("other", "node")).union(lists.select("node", "node")).distinct()
-    members = both.join(nodes, F.col("member") == F.col("node")).select("size", "cell", "node", "component", "unit")
-    return _meet(members, ["size", "cell", "node"], threshold)
+    members = both.join(nodes, F.col("member") == F.col("node")) \
+        .select("size", "cell", "node", "component", "unit", F.xxhash64("node", F.lit(turn)).alias("seat"))
+    return _meet(members, ["size", "cell", "seat"], threshold)
 
 
 def _audit(nodes: DataFrame, turn: int, turns: int, threshold: float) -> DataFrame:
-    """Components (node, other) that links of one share of the nodes join, found by comparing it with every vector."""
+    """Compare one share of the nodes with every vector: components (node, other) and how many links (n_links) join them.
+
+    A row with node = other counts links within known components.
+    """
     queries = nodes.where(F.pmod(F.xxhash64("node"), F.lit(turns)) == turn).select("node", "size", "component", "unit").toArrow()
     by_size = {}
     for size in set(queries["size"].to_pylist()):
@@ -175,12 +193,18 @@ def _audit(nodes: DataFrame, turn: int, turns: int, threshold: float) -> DataFra
             for s in set(size.tolist()) & set(by_size):
                 asked, unit = by_size[s]
                 mine = np.flatnonzero(size == s)
-                near = unit_vectors(batch["unit"].take(pa.array(mine))) @ unit.T
-                i, j = np.nonzero((near >= threshold) & (component[mine][:, None] != asked))
-                a, b = np.unique(np.stack([component[mine[i]], asked[j]]), axis=1)
-                yield pa.record_batch({"node": pa.array(a), "other": pa.array(b)})
+                i, j = np.nonzero(unit_vectors(batch["unit"].take(pa.array(mine))) @ unit.T >= threshold)
+                (a, b), n = np.unique(np.stack([component[mine[i]], asked[j]]), axis=1, return_counts=True)
+                yield pa.record_batch({"node": pa.array(a), "other": pa.array(b), "n_links": pa.array(n)})
+
+    return materialize(nodes.select("component", "size", "unit").mapInArrow(run, "node long, other long, n_links long")
+                       .groupBy("node", "other").agg(F.sum("n_links").alias("n_links")), "audited-links")
+
 
-    return nodes.select("component", "size", "unit").mapInArrow(run, "node long, other long")
+def _recall(audited: DataFrame) -> float:
+    """Share of the audited links that lie within known components; those of vectors to themselves count as known."""
+    known, total = audited.agg(F.sum(F.when(F.col("node") == F.col("other"), F.col("n_links"))), F.sum("n_links")).first()
+    return (known or 0) / total if total else 1.0
 
 
 def _join_components(components: DataFrame, joins: DataFrame) -> tuple[DataFrame, bool]:
@@ -203,17 +227,20 @@ def _compare_components(components: DataFrame, nodes: DataFrame, threshold: floa
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in runs(batches, ["component", "block"], 2 * BLOCK_SIZE):
             cut = lambda c: [table[c].slice(a, b - a) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+            first = {c: pa.array(table[c].to_numpy()[edges[:-1]]) for c in ("component", "block", "blocks")}
             yield pa.record_batch({
-                "component": pa.array(table["component"].to_numpy()[edges[:-1]]),
-                "nodes": pa.array([x.to_numpy().tobytes() for x in cut("node")], pa.binary()),
+                **first, "nodes": pa.array([x.to_numpy().tobytes() for x in cut("node")], pa.binary()),
                 "copies": pa.array([x.to_numpy().tobytes() for x in cut("copies")], pa.binary()),
                 "units": pa.array([b"".join(x.to_pylist()) for x in cut("unit")], pa.binary())})
 
     blocks = materialize(
         members.repartition("component", "block").sortWithinPartitions("component", "block")
-        .select("component", "block", "node", "copies", "unit")
-        .mapInArrow(pack, "component long, nodes binary, copies binary, units binary"), "component-blocks")
-    others = blocks.select("component", F.col("copies").alias("other_copies"), F.col("units").alias("other_units"))
+        .select("component", "block", "blocks", "node", "copies", "unit")
+        .mapInArrow(pack, "component long, block long, blocks long, nodes binary, copies binary, units binary"), "component-blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = blocks.select("component", "block", every.alias("other_block"), "nodes", "units")
+    others = blocks.select("component", F.col("block").alias("other_block"), every.alias("block"),
+                           F.col("copies").alias("other_copies"), F.col("units").alias("other_units"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,18 +251,20 @@ def _compare_components(components: DataFrame, nodes: DataFrame, threshold: floa
                 right = np.frombuffer(others_, np.float64).reshape(len(weight), -1)
                 yield pa.record_batch({"node": pa.array(node), "n_links": pa.array((left @ right.T >= threshold) @ weight)})
 
-    pairs = blocks.join(others, "component").select("nodes", "units", "other_copies", "other_units")
+    pairs = asking.join(others, ["component", "block", "other_block"]).select("nodes", "units", "other_copies", "other_units")
     return pairs.mapInArrow(compare, "node long, n_links long").groupBy("node").agg((F.sum("n_links") - 1).alias("n_links"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           threshold: float = 0.9) -> DataFrame:
+                           threshold: float = 0.9, recall: float = 1.0) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``.
 
     Returns one row per row of ``vectors``: vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable) and kept. Vectors that are
     null, empty, zero or hold a null or non-finite component link with nothing;
-    vectors of different sizes never link. Equal vectors always link.
+    vectors of different sizes never link. Equal vectors always link. The search
+    goes on until an audit finds the share ``recall`` of its links known; each
+    round's recall is logged.
     """
     rows, nodes = _nodes(vectors, id_col, vector_col)
     components = nodes.select("node", F.col("node").alias("component"))
@@ -245,12 +274,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         directions = range(turn * DIRECTIONS, (turn + 1) * DIRECTIONS)
         cells = _first_lists(nodes.join(components, "node"), directions, threshold)
         components, by_cells = _join_components(components, cells.where("cosine IS NULL"))
-        lists = materialize(_best(cells if candidates is None else candidates.unionByName(cells), components), "neighbour-lists")
+        lists = materialize(_best(cells if candidates is None else candidates.unionByName(cells), components, threshold, turn),
+                            "neighbour-lists")
         known = nodes.join(components, "node")
-        met = _neighbours_meet(lists, known, threshold)
-        joins = met.where("cosine IS NULL").select("node", "other").unionByName(_audit(known, turn, turns, threshold))
-        components, by_neighbours = _join_components(components, joins)
-        if not by_cells and not by_neighbours:
+        met = _neighbours_meet(lists, known, threshold, turn)
+        components, by_neighbours = _join_components(components, met.where("cosine IS NULL").select("node", "other"))
+        audited = _audit(nodes.join(components, "node"), turn, turns, threshold)
+        components, _ = _join_components(components, audited.select("node", "other"))
+        reached = _recall(audited)
+        log.info("round %d: %.4f of the audited links were known", turn + 1, reached)
+        if reached >= recall and not by_cells and not by_neighbours:
             break
         candidates = lists.unionByName(met)
     counts = materialize(
