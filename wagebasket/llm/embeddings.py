@@ -38,6 +38,7 @@ CELL_SIZE = 128
 BLOCK_SIZE = 128
 DIRECTIONS = 4
 AUDITED = 1000
+DOUBLINGS = 2
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -150,7 +151,8 @@ def _first_lists(nodes: DataFrame, directions: range, threshold: float) -> DataF
 def _best(candidates: DataFrame, components: DataFrame, threshold: float, turn: int) -> DataFrame:
     """The LIST_SIZE nearest distinct neighbours of each node within its component, and as many outside.
 
-    Links may take twice the places of the round before.
+    Links may take twice the places of the round before, DOUBLINGS times; what longer lists would
+    show, the audit finds.
     """
     from pyspark.sql import Window
 
@@ -160,7 +162,7 @@ def _best(candidates: DataFrame, components: DataFrame, threshold: float, turn:
         .withColumn("within", F.col("node_component") == F.col("other_component"))
     rank = F.row_number().over(Window.partitionBy("node", "within").orderBy(F.desc("cosine"), "other"))
     return rows.withColumn("rank", rank)\
-        .where((F.col("rank") <= LIST_SIZE) | ((F.col("cosine") >= threshold) & (F.col("rank") <= LIST_SIZE << turn))) \
+        .where((F.col("rank") <= LIST_SIZE) | ((F.col("cosine") >= threshold) & (F.col("rank") <= LIST_SIZE << min(turn, DOUBLINGS)))) \
         .select("node", "other", "cosine")
 
 

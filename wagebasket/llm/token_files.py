@@ -1,10 +1,11 @@
 """Token ids in a compact binary table: canonical Huffman codes from global counts.
 
 The ids of all documents are counted once; the counts give every id a codeword
-of limited length. The table holds one row per document, in folders ``part=0``,
-``part=1``, ... that follow each other in doc_id order and are sorted inside (rows
-that repeat an id by length, then checksum, so that reruns agree):
+of limited length. The table holds one row per document, in files that follow each
+other in doc_id order and are sorted inside (rows that repeat an id by length, then
+checksum, so that reruns agree):
 
+* ``part``: the file's place in the order;
 * ``payload``: the codewords, first bit first, filled up to whole bytes;
 * ``n_tokens``, and ``checkpoints``: the bit offset of every 1024th id;
 * ``ids_crc32``: the checksum of the ids as little-endian unsigned 32-bit integers.
@@ -20,7 +21,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
 from string import punctuation
 
 import numpy as np
@@ -34,14 +34,16 @@ from wagebasket.sources.tables import fresh_folder, materialize, table_root
 
 STRETCH = 1024
 REMEMBERED_WORDS = 600_000
-TEXTS, ROWS = 2000, 500  # tokenised and packed at once
-ROW = "doc_id long, n_tokens long, ids_crc32 long, checkpoints binary, payload binary"
+ROWS = 2000
+ORDER = ["doc_id", "n_tokens", "ids_crc32"]
+ROW = "part int, doc_id long, n_tokens long, ids_crc32 long, checkpoints binary, payload binary"
 
 
 class WordTokenizer:
     """The tokenizers library, asked once per word instead of once per occurrence.
 
-    Ids are kept as bytes of ``kind``, the smallest unsigned integers that hold the vocabulary.
+    Ids are kept as bytes of ``kind``, the smallest unsigned integers that hold the
+    vocabulary. Known words and their ids are two Arrow arrays side by side.
     """
 
     def __init__(self, path: str):
@@ -54,54 +56,61 @@ class WordTokenizer:
         self.opens = np.zeros(max(names.values()) + 1, bool)  # ids whose text starts with a space
         self.opens[[i for name, i in names.items() if name.startswith("Ġ")]] = True
         self.kind = np.dtype("<u2" if len(self.opens) <= 65536 else "<u4")
-        self.words: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
-        """Ids of " " + word for each new word, by encoding many in one text and cutting before each space.
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Ids of " " + word for distinct words.
 
         Signs after letters are a piece of their own, so such words share their letters' ids.
         """
-        signed = {w: stem for w in new if w[-1:] in punctuation and (stem := w.rstrip(punctuation)).isalpha()}
-        plain = list({w for w in new if " " not in w and w not in signed}.union(
-            filterfalse(self.words.__contains__, signed.values())))
-        learned = {}
-        for at in range(0, len(plain), 20000):
-            words = plain[at:at + 20000]
-            ids = self._encode([" " + " ".join(words)])[0]
-            cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.kind.itemsize
-            data = ids.tobytes()
-            learned.update(zip(words, [data[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())], strict=True))
-        tails = list({w[len(stem):] for w, stem in signed.items()})
-        ends = dict(zip(tails, [i.tobytes() for i in self._encode(tails)]))
-        for w, stem in signed.items():
-            learned[w] = (learned.get(stem) or self.words[stem]) + ends[w[len(stem):]]
-        rest = [w for w in new if " " in w]
-        learned.update(zip(rest, [i.tobytes() for i in self._encode([" " + w for w in rest])]))
-        return learned
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """Ids of " " + word for distinct words; those beyond the limit are learned anew each time."""
-        found = list(map(self.words.get, words))
-        learned = self._learn({w for w, ids in zip(words, found) if ids is None})
+        stems = pc.utf8_rtrim(words, characters=punctuation)
+        signed = pc.and_(pc.utf8_is_alpha(stems), pc.not_equal(stems, words))
+        bases = pc.if_else(signed, stems, words).dictionary_encode()
+        ids = self._base_ids(bases.dictionary).take(bases.indices)
+        cut = zip(words.filter(signed).to_pylist(), pc.utf8_length(stems.filter(signed)).to_pylist())
+        signs = pa.array([word[size:] for word, size in cut], pa.string()).dictionary_encode()
+        ends = pa.array(self._encode(signs.dictionary.to_pylist()), pa.binary()).take(signs.indices)
+        return pc.binary_join_element_wise(ids, pc.replace_with_mask(pa.array([b""] * len(words), pa.binary()), signed, ends), b"")
+
+    def _base_ids(self, words: pa.Array) -> pa.Array:
+        """Known or new ids of " " + word for distinct words; those beyond the limit are learned anew each time."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(pc.is_null(at))
+        ids = pa.concat_arrays([self.ids, self._learn(new.to_pylist())])
+        place = at.fill_null(-1).to_numpy().copy()
+        place[place < 0] = np.arange(len(self.words), len(ids))
         if len(self.words) < REMEMBERED_WORDS:
-            self.words.update(learned)
-        return [learned[w] if ids is None else ids for w, ids in zip(words, found)]
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(pa.array(place))
+
+    def _learn(self, words: list[str]) -> pa.Array:
+        """Encode many words in one text and cut before each space; words with spaces inside go one by one."""
+        out: list[bytes] = [b""] * len(words)
+        joined = [i for i, w in enumerate(words) if " " not in w]
+        for at in range(0, len(joined), 20000):
+            rows = joined[at:at + 20000]
+            data = self._encode([" " + " ".join([words[i] for i in rows])])[0]
+            cuts = np.append(np.flatnonzero(self.opens[np.frombuffer(data, self.kind)]) * self.kind.itemsize, len(data)).tolist()
+            for i, a, b in zip(rows, cuts[:-1], cuts[1:], strict=True):
+                out[i] = data[a:b]
+        apart = [i for i, w in enumerate(words) if " " in w]
+        for i, ids in zip(apart, self._encode([" " + words[i] for i in apart])):
+            out[i] = ids
+        return pa.array(out, pa.binary())
 
     def _join(self, split: pa.ListArray) -> list[np.ndarray]:
         """Ids of texts that are split into words: distinct words are looked up and their ids copied to each occurrence."""
-        edges, coded = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        first = split.flatten().take(pa.array(edges[:-1])).to_pylist()
-        ids = self._look_up(coded.dictionary.to_pylist()) + [i.tobytes() for i in self._encode(first)]
-        word = coded.indices.to_numpy().astype(np.int64)
+        edges, words = split.offsets.to_numpy(), split.flatten()
+        coded, first = words.dictionary_encode(), words.take(pa.array(edges[:-1])).to_pylist()
+        ids = pa.concat_arrays([self._look_up(coded.dictionary), pa.array(self._encode(first), pa.binary())])
+        word = coded.indices.to_numpy().copy()
         word[edges[:-1]] = np.arange(len(first)) + len(coded.dictionary)
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
-        start, count = (np.cumsum(size) - size)[word], size[word]
-        end = np.cumsum(count)
-        every = np.frombuffer(b"".join(ids), self.kind)[np.repeat(start - end + count, count) + np.arange(end[-1])]
-        return np.split(every, end[edges[1:-1] - 1])
+        every = ids.take(pa.array(word))
+        ends = np.frombuffer(every.buffers()[1], np.int32)[edges] // self.kind.itemsize
+        return np.split(np.frombuffer(every.buffers()[2] or b"", self.kind)[:ends[-1]], ends[1:-1])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts. A text that spells out a special token is encoded in one go."""
@@ -111,7 +120,7 @@ class WordTokenizer:
         simple = sorted(set(rest).difference(spaced))
         out: list[np.ndarray] = [np.zeros(0, self.kind)] * len(texts)
         for rows, encoded in [
-                (whole, lambda: self._encode([texts[i] for i in whole])),
+                (whole, lambda: [np.frombuffer(i, self.kind) for i in self._encode([texts[i] for i in whole])]),
                 (spaced, lambda: self._join(pa.array([spaced_words(texts[i]) for i in spaced], pa.list_(pa.string())))),
                 (simple, lambda: self._join(pc.split_pattern(pa.array([texts[i] for i in simple], pa.string()), " ")))]:
             for i, ids in zip(rows, encoded() if rows else []):
@@ -234,10 +243,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = load(tokenizer_path)
         end = np.array([end_id], tokenizer.kind)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(at, TEXTS)
-                ids = [np.append(i, end).tobytes() for i in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary()),
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [np.append(i, end) for i in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
+                yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                                       "ids_crc32": pa.array([zlib.crc32(i.astype("<u4")) for i in ids], pa.int64()),
+                                       "ids": pa.array([i.tobytes() for i in ids], pa.binary()),
                                        "width": pa.array([tokenizer.kind.itemsize] * len(ids), pa.int32())})
 
     def numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -254,9 +265,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         yield pa.record_batch({"id": pa.array(seen), "n": pa.array(total[seen])})
 
     waiting = fresh_folder(f"{table_root(spark)}/scratch", "token-ids")
-    docs.mapInArrow(tokenise, "doc_id long, ids binary, width int").write.option("compression", "zstd").parquet(waiting)
+    docs.mapInArrow(tokenise, "doc_id long, n_tokens long, ids_crc32 long, ids binary, width int").write.option("compression", "zstd").parquet(waiting)
     ids = spark.read.parquet(waiting)
-    counts = ids.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
+    counts = ids.select("ids", "width").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
     numbered = counts["id"].to_numpy()
     lengths = code_lengths(counts["n"].to_numpy(), max(16, len(numbered).bit_length() + 1))
     spark.createDataFrame(list(zip(numbered.tolist(), lengths.tolist())), "id long, length int") \
@@ -270,14 +281,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 docs_ids = numbers(part)
                 payloads, marks = code.encode(docs_ids)
                 yield pa.record_batch({
-                    "doc_id": part["doc_id"], "n_tokens": pa.array([len(d) for d in docs_ids], pa.int64()),
-                    "ids_crc32": pa.array([zlib.crc32(d.astype("<u4")) for d in docs_ids], pa.int64()),
-                    "checkpoints": pa.array(marks, pa.binary()), "payload": pa.array(payloads, pa.binary())})
+                    **{c: part[c] for c in ("part", *ORDER)}, "checkpoints": pa.array(marks, pa.binary()), "payload": pa.array(payloads, pa.binary())})
 
     parts = int(counts["n"].to_numpy().sum()) // part_tokens + 1
-    ids.mapInArrow(pack, ROW).repartitionByRange(parts, "doc_id", "n_tokens", "ids_crc32") \
-        .withColumn("part", F.spark_partition_id()).sortWithinPartitions("part", "doc_id", "n_tokens", "ids_crc32") \
-        .write.partitionBy("part").option("compression", "none").parquet(f"{path}/ids")
+    ids.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER).withColumn("part", F.spark_partition_id()) \
+        .mapInArrow(pack, ROW).write.option("compression", "none").parquet(f"{path}/ids")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -294,7 +302,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch({"part": part["part"], "doc_id": part["doc_id"],
                                        "ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())})
 
-    return spark.read.schema(f"{ROW}, part int").parquet(f"{path}/ids") \
+    return spark.read.schema(ROW).parquet(f"{path}/ids") \
         .select("part", "doc_id", "n_tokens", "checkpoints", "payload").mapInArrow(unpack, "part int, doc_id long, ids binary")
 
 
@@ -302,11 +310,10 @@ def token_positions(tokens: DataFrame) -> DataFrame:
     """Where each document starts in the whole sequence: doc_id, start, n_tokens, ids_crc32."""
     rows = materialize(tokens.select("part", "doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
                                      F.crc32("ids").alias("ids_crc32")), "token-counts")
-    order = ["doc_id", "n_tokens", "ids_crc32"]
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = materialize(rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
         F.col("part"), F.coalesce(F.sum("size").over(before.orderBy("part")), F.lit(0)).alias("offset")), "part-offsets")
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("inside", F.coalesce(inside, F.lit(0))).join(parts, "part") \
         .select("doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
