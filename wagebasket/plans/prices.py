@@ -42,10 +42,8 @@ def monthly_national_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_series(src.food_prices, src.food_categories)
 
 
-def seasonal_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal index per food and month: mean ratio of a month's price to its year's mean."""
-    src = Sources(spark, data_dir)
-    monthly = monthly_series(src.food_prices, src.food_categories)
+def seasonal_index(monthly: DataFrame) -> DataFrame:
+    """Mean ratio of a month's price to its year's mean, in percent, from a monthly series."""
     yearly = monthly.groupBy("food_code", "year").agg(F.avg("avg_price").alias("year_mean"))
     ratios = monthly.join(yearly, ["food_code", "year"]) \
         .where(F.col("avg_price").isNotNull() & (F.col("year_mean") > 0)) \
@@ -54,6 +52,12 @@ def seasonal_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    (F.avg("r") * 100).alias("seasonal_index"))
 
 
+def seasonal_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal index per food and month: mean ratio of a month's price to its year's mean."""
+    src = Sources(spark, data_dir)
+    return seasonal_index(monthly_series(src.food_prices, src.food_categories))
+
+
 def regional_series(prices: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
     """Mean price per food, normalised region and year over distinct regional rows."""
     codes = regions.select(F.col("region_code").alias("region"), F.col("name").alias("region_name"))

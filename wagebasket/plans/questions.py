@@ -279,6 +279,15 @@ def _growth_by_year(summary: DataFrame) -> DataFrame:
     )
 
 
+def growth_pairs(summary: DataFrame) -> DataFrame:
+    """GDP growth (x) beside the wage or price growth (y) of the same and the next year: series, lag, year, x, y."""
+    g = _growth_by_year(summary)
+    answers = F.explode(F.array(*[F.struct(F.lit(s).alias("series"), F.lit(lag).alias("lag"), (F.col("year") - lag).alias("gdp_year"),
+                                           F.col(f"{s}_growth").alias("y")) for s in ("wage", "price") for lag in (0, 1)]))
+    return g.select(answers.alias("a")).select("a.series", "a.lag", F.col("a.gdp_year").alias("year"), "a.y") \
+        .join(g.select("year", F.col("gdp_growth").alias("x")), "year").select("series", "lag", "year", "x", "y")
+
+
 def next_year_effect(summary: DataFrame) -> DataFrame:
     """Correlation of GDP growth with wage and price growth in the same and next year."""
     g = _growth_by_year(summary)
@@ -329,6 +338,11 @@ def _panel(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
     return materialize(build_panel(Sources(spark, data_dir), country), "panel")
 
 
+def stored_summary(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+    """Yearly GDP, mean wage and mean price, stored: one row per panel year."""
+    return materialize(yearly_summary(_panel(spark, data_dir, country)), "yearly-summary")
+
+
 def wage_declines_by_industry(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Consecutive panel years in which an industry's average wage fell."""
     return wage_declines(_panel(spark, data_dir, country))

@@ -48,11 +48,21 @@ def findings(panel: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def well_typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price observations without values of 0 or less and without flagged outliers.
+
+    The outliers' ids are stored first, so Spark knows how few they are and sends
+    them to the feed instead of shuffling it.
+    """
+    flagged = materialize(price_outlier_flags(spark, data_dir).select("obs_id"), "outlier-ids")
+    return Sources(spark, data_dir).food_prices.where(F.col("value").isNull() | (F.col("value") > 0)) \
+        .join(flagged, "obs_id", "left_anti")
+
+
 def study_sensitivity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings kept, new and lost per answer when prices, payroll reports or both are cleaned."""
     src = Sources(spark, data_dir)
-    typed_well = src.food_prices.where(F.col("value").isNull() | (F.col("value") > 0)) \
-        .join(price_outlier_flags(spark, data_dir).select("obs_id"), "obs_id", "left_anti")
+    typed_well = well_typed_prices(spark, data_dir)
     prices, clean_prices = (materialize(annual_food_price_table(rows, src.food_categories), "annual-prices")
                             for rows in (src.food_prices, typed_well))
     wages, clean_wages = (materialize(annual_wage_table(rows, src.industry_branches), "annual-wages")

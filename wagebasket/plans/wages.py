@@ -19,7 +19,7 @@ from wagebasket.operators.series import first_and_last, linear_trend, next_year_
 from wagebasket.plans.observations import (HEADCOUNT_VALUE_TYPE, PER_FTE, PER_HEAD, WAGE_VALUE_TYPE,
                                            annual_wages, known_industries, wage_reports)
 from wagebasket.sources.schemas import PAYROLL
-from wagebasket.sources.tables import Sources, fresh_folder, table_root
+from wagebasket.sources.tables import Sources, fresh_folder, materialize, table_root
 
 REPORT_KEY = ["reporter_id", "payroll_year", "payroll_quarter", "value_type_code", "calculation_code",
               "industry_branch_code"]
@@ -179,16 +179,52 @@ def headcount_weighted_wage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- wage series
 
+def quarterly_wages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
+    """Mean wage per industry, year and quarter, every report version counted."""
+    rows = wage_reports(payroll, industries).where(F.col("payroll_quarter").isNotNull())
+    return rows.groupBy("industry_code", F.col("payroll_year").alias("year"), F.col("payroll_quarter").alias("quarter")) \
+        .agg(exact_mean("value").alias("avg_wage"), F.count("*").alias("n_reports"))
+
+
 def quarterly_industry_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wage per industry and quarter, every report version counted."""
     src = Sources(spark, data_dir)
-    rows = wage_reports(src.payroll, src.industry_branches).where(F.col("payroll_quarter").isNotNull())
-    agg = rows.groupBy("industry_code", F.col("payroll_year").alias("year"), F.col("payroll_quarter").alias("quarter")) \
-        .agg(exact_mean("value").alias("avg_wage"), F.count("*").alias("n_reports"))
-    return agg.join(_names(src.industry_branches), "industry_code").select(
+    return quarterly_wages(src.payroll, src.industry_branches).join(_names(src.industry_branches), "industry_code").select(
         "industry_code", "industry_name", "year", "quarter", "avg_wage", "n_reports")
 
 
+def growth_drivers(series: DataFrame) -> DataFrame:
+    """Split the growth of the mean wage per employee into higher pay and moves between industries.
+
+    ``series`` holds industry_code, year, wage and employees. Only industries with
+    a wage and employees in both years of a pair count.
+    """
+    pairs = next_year_pairs(series.where(F.col("wage").isNotNull() & (F.col("employees") > 0)), ["industry_code"], ["wage", "employees"])
+    by_pair = Window.partitionBy("year_from")  # one row per industry
+    pairs = pairs.select("*", *[(F.col(f"employees_{end}") / F.sum(f"employees_{end}").over(by_pair)).alias(f"share_{end}")
+                                for end in ("from", "to")])
+    pairs = pairs.select("*", *[F.sum(F.col(f"share_{end}") * F.col(f"wage_{end}")).over(by_pair).alias(f"mean_{end}")
+                                for end in ("from", "to")])
+    share = lambda amount: F.when(F.col("mean_from") != 0, amount / F.col("mean_from") * 100)
+    middle = lambda name: (F.col(f"{name}_from") + F.col(f"{name}_to")) / 2
+    return pairs.select(
+        "industry_code", "year_from", "year_to", (F.col("share_from") * 100).alias("share_from_pct"),
+        (F.col("share_to") * 100).alias("share_to_pct"), "wage_from", "wage_to",
+        share(middle("share") * (F.col("wage_to") - F.col("wage_from"))).alias("pay_pp"),
+        share((F.col("share_to") - F.col("share_from")) * (middle("wage") - middle("mean"))).alias("move_pp"))
+
+
+def wage_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mean wage grew because industries paid more or because people moved to better-paid ones."""
+    src = Sources(spark, data_dir)
+    wages = _w(src).select("industry_code", "year", F.col("avg_wage").alias("wage"))
+    employees = headcounts(headcount_reports(src.payroll), src.industry_branches).select("industry_code", "year", "employees")
+    series = materialize(wages.join(employees, ["industry_code", "year"]), "wages-and-employees")
+    return growth_drivers(series).join(_names(src.industry_branches), "industry_code").select(
+        "industry_code", "industry_name", "year_from", "year_to", "share_from_pct", "share_to_pct", "wage_from", "wage_to",
+        "pay_pp", "move_pp")
+
+
 def industry_wage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industries ranked by annual wage within each year; ties share a rank."""
     src = Sources(spark, data_dir)
