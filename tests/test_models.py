@@ -5,6 +5,7 @@ import pytest
 
 from oracle import run_duckdb
 from wagebasket.plans import models
+from wagebasket.sources.tables import Sources
 
 FOOD_YEAR_MEDIANS = """
   WITH obs AS (
@@ -49,3 +50,13 @@ def test_clusters_are_a_kmeans_fixed_point(spark, medium_dir):
     dist = {r.food_code: r.distance_to_center for r in out}
     for i, f in enumerate(foods):
         assert dist[f] == pytest.approx(np.linalg.norm(x[i] - centers[label[f]]), rel=1e-6)
+
+
+def test_models_of_an_empty_feed_have_no_rows(spark, small_dir, scratch_dir):
+    sources = Sources(spark, small_dir)
+    for name in ("food_prices", "food_categories", "price_regions"):
+        rows = getattr(sources, name)
+        (rows.limit(0) if name == "food_prices" else rows).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (models.food_price_path_clusters, models.price_anomaly_model):
+        assert query(spark, scratch_dir).columns == query(spark, small_dir).columns
+        assert query(spark, scratch_dir).count() == 0

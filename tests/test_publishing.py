@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from wagebasket.plans import catalog, economies, panel, questions, sensitivity, wages
+from wagebasket.plans import catalog, economies, panel, questions, revisions, sensitivity, wages
+from wagebasket.sources import change_files
 from wagebasket.sources.tables import Sources
 from wagebasket.streaming.feeds import late_rows, stream_report_versions, stream_weekly_prices_with_quarantine
 
@@ -58,6 +59,37 @@ def test_reports_merge_into_the_stored_table(spark, small_dir, scratch_dir):
         assert _rows(wages.payroll_corrections_upsert(spark, small_dir, batches=count)) == whole
 
 
+def test_compaction_and_stopped_merges_change_no_row(spark, small_dir, scratch_dir):
+    """The same rows before, during and after compaction; a merge that stopped before its commit is never read."""
+    payroll, table = Sources(spark, small_dir).payroll, f"{scratch_dir}/reports"
+    assert wages.report_table(spark, table).count() == 0
+    for number in range(5):
+        wages.merge_into_report_table(payroll.where(F.col("payroll_id") % 5 == number), table, number, compact_after=3)
+    whole = _rows(wages.current_versions(payroll))
+    before = wages.report_table(spark, table)
+    base, changes = change_files.live_folders(spark, table)
+    assert base and sorted(changes) == [3, 4]
+    payroll.withColumn("value", F.lit(1).cast("decimal(18,2)")).write.parquet(f"{table}/changes/5-stopped")
+    assert _rows(wages.report_table(spark, table)) == whole
+    wages.compact_report_table(spark, table)
+    assert _rows(before) == whole and _rows(wages.report_table(spark, table)) == whole
+    assert change_files.live_folders(spark, table)[1] == {} and len(change_files.superseded_folders(spark, table)) == 6
+    wages.merge_into_report_table(payroll.where(F.col("payroll_id") % 5 == 4), table, 4)
+    assert change_files.live_folders(spark, table)[1] == {}
+
+
+def test_refresh_counts_facts_without_an_arrival_time(spark, small_dir, scratch_dir):
+    sources = Sources(spark, small_dir)
+    for name in ("food_prices", "payroll", "food_categories", "industry_branches", "economies"):
+        rows, arrival = getattr(sources, name), {"food_prices": "recorded_at", "payroll": "reported_at"}.get(name)
+        if arrival:
+            lost = F.pmod(F.xxhash64(rows.columns[0]), F.lit(10)) == 0
+            rows = rows.withColumn(arrival, F.when(~lost, F.col(arrival)))
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+    refreshed = revisions.incremental_panel_refresh(spark, scratch_dir)
+    assert _rows(refreshed) == _rows(panel.build_affordability_panel(spark, scratch_dir))
+
+
 def test_report_stream_resumes(spark, small_dir, scratch_dir):
     payroll = Sources(spark, small_dir).payroll
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"

@@ -91,5 +91,5 @@ def round_half_away_ratio(num: Column | str, den: Column | str) -> Column:
     """
     n = _col(num).cast("long")
     d = _col(den).cast("long")
-    magnitude = F.floor((F.abs(n) * 2 + d) / (d * 2)).cast("long")
+    magnitude = F.call_function("div", F.abs(n) * 2 + d, d * 2)
     return F.when(d == 0, F.lit(None)).otherwise(F.signum(n).cast("long") * magnitude)

@@ -48,12 +48,14 @@ def food_price_path_clusters(spark: SparkSession, data_dir: str, k: int = 4, see
                              max_iterations: int = 50) -> DataFrame:
     """Cluster foods whose normalised yearly national price paths move alike (k-means).
 
-    Warns when the clusters have not settled within ``max_iterations``.
+    Without prices there are no clusters and no rows. Warns when the clusters have not settled within ``max_iterations``.
     """
     src = Sources(spark, data_dir)
     # stored, because the pivot, the fit and the scoring each read the series
     wide = price_paths(materialize(national_annual_prices(src.food_prices, src.food_categories), "annual_prices"))
     year_cols = [c for c in wide.columns if c != "food_code"]
+    if wide.isEmpty():
+        return spark.createDataFrame([], "food_code int, food_name string, cluster int, distance_to_center double, n_years int")
     points = VectorAssembler(inputCols=year_cols, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, maxIter=max_iterations, featuresCol="features", predictionCol="cluster").fit(points)
     if model.summary.numIter >= max_iterations:
@@ -124,9 +126,12 @@ def score_observations(model, features: DataFrame, accuracy: int = 1000) -> Data
 
 
 def price_anomaly_model(spark: SparkSession, data_dir: str, review_score: float = 10.0) -> DataFrame:
-    """Fit the price model on the feed and return observations scoring above ``review_score``."""
+    """Fit the price model on the feed and return observations scoring above ``review_score``; none without observations."""
     src = Sources(spark, data_dir)
     features = materialize(observation_features(src.food_prices, src.food_categories, src.price_regions),
                            "price_features")
+    if features.isEmpty():
+        score = [F.lit(None).cast("double").alias(c) for c in ("expected_value", "anomaly_score")]
+        return features.select("obs_id", "category_code", "region", "year", "week", "value", *score)
     model = anomaly_pipeline().fit(features)
     return score_observations(model, features).where(F.col("anomaly_score") > review_score)

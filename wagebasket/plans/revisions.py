@@ -158,9 +158,12 @@ def _micros(ts: str | dt.datetime) -> int:
 
 
 def _arrived(df: DataFrame, column: str, lo: int | None, hi: int) -> DataFrame:
-    """Rows that arrived from ``lo`` (inclusive) to ``hi`` (exclusive), by literals that the scan can use."""
-    df = df.where(F.col(column) < F.lit(_moment(hi)))
-    return df if lo is None else df.where(F.col(column) >= F.lit(_moment(lo)))
+    """Rows that arrived from ``lo`` (inclusive) to ``hi`` (exclusive), by literals that the scan can use.
+
+    Rows without an arrival time count as known from the start.
+    """
+    early = F.col(column) < F.lit(_moment(hi))
+    return df.where(early | F.col(column).isNull()) if lo is None else df.where(early & (F.col(column) >= F.lit(_moment(lo))))
 
 
 def _after_latest_arrival(src: Sources, lo: int) -> int:

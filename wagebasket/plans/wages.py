@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wagebasket.functions.expressions import exact_mean, growth_pct, ratio
 from wagebasket.operators.series import first_and_last, linear_trend, next_year_pairs
 from wagebasket.plans.observations import (HEADCOUNT_VALUE_TYPE, PER_FTE, PER_HEAD, WAGE_VALUE_TYPE,
                                            annual_wages, known_industries, wage_reports)
+from wagebasket.sources.change_files import append_changes, live_folders, replace_base
 from wagebasket.sources.schemas import PAYROLL
 from wagebasket.sources.tables import Sources, fresh_folder, materialize, table_root
 
@@ -56,38 +56,36 @@ def merge_report_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_versions(current.select(*PAYROLL_COLUMNS).unionByName(batch.select(*PAYROLL_COLUMNS)))
 
 
-def report_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The current version of every report merged under ``path`` (by batches below ``before``).
+COMPACT_AFTER = 16
 
-    A merge stores whole years, so the newest copy of each year is the table.
-    The driver sees one row per calendar year.
-    """
-    stored = spark.read.schema(T.StructType([*PAYROLL.fields, T.StructField("batch", T.LongType())])).parquet(path)
-    if before is not None:
-        stored = stored.where(F.col("batch") < before)
-    newest = stored.groupBy("payroll_year").agg(F.max("batch")).collect()
-    live = F.lit(False)
-    for year, batch in newest:
-        live = live | (F.col("payroll_year").eqNullSafe(F.lit(year)) & (F.col("batch") == batch))
-    return stored.where(live).select(*PAYROLL_COLUMNS)
+
+def report_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every report merged under ``path``, from the compacted table and the changes since."""
+    base, changes = live_folders(spark, path)
+    folders = [*([base] if base else []), *changes.values()]
+    if not folders:
+        return spark.createDataFrame([], PAYROLL)
+    stored = spark.read.schema(PAYROLL).parquet(*folders)
+    return current_versions(stored) if changes else stored
+
+
+def compact_report_table(spark: SparkSession, path: str) -> None:
+    """Store the current version of every report as the new base; reading gives the same rows before and after."""
+    _, changes = live_folders(spark, path)
+    if changes:
+        replace_base(report_table(spark, path), path, max(changes))
 
 
-def merge_into_report_table(batch: DataFrame, path: str, batch_id: int) -> None:
+def merge_into_report_table(batch: DataFrame, path: str, batch_id: int, compact_after: int = COMPACT_AFTER) -> None:
     """Merge reports into the stored table at ``path`` by report key.
 
-    Batches are numbered from 0. Only the payroll years in the batch are
-    rewritten, as new folders of this batch, so a batch that stopped half-way is
-    simply merged again under its number.
+    Only the batch is written, as change files of its own; a batch that stopped
+    half-way is simply merged again under its number. Whenever ``compact_after``
+    batches have gathered, the table is compacted.
     """
-    if batch_id > 0:
-        years = [r[0] for r in batch.select("payroll_year").distinct().collect()]
-        touched = F.lit(False)
-        for year in years:
-            touched = touched | F.col("payroll_year").eqNullSafe(F.lit(year))
-        merged = merge_report_batch(report_table(batch.sparkSession, path, before=batch_id).where(touched), batch)
-    else:
-        merged = current_versions(batch)
-    merged.write.mode("overwrite").partitionBy("payroll_year").parquet(f"{path}/batch={batch_id}")
+    waiting = append_changes(current_versions(batch), path, batch_id)
+    if waiting >= compact_after:
+        compact_report_table(batch.sparkSession, path)
 
 
 def payroll_corrections_upsert(spark: SparkSession, data_dir: str, batches: int = 2,
