@@ -153,11 +153,11 @@ def _moment(micros: int) -> dt.datetime:
     return EPOCH + dt.timedelta(microseconds=micros)
 
 
-def _micros(ts: str | dt.datetime) -> int:
+def micros_of(ts: str | dt.datetime) -> int:
     return (parse_instant(ts) - EPOCH) // dt.timedelta(microseconds=1)
 
 
-def _arrived(df: DataFrame, column: str, lo: int | None, hi: int) -> DataFrame:
+def arrived(df: DataFrame, column: str, lo: int | None, hi: int) -> DataFrame:
     """Rows that arrived from ``lo`` (inclusive) to ``hi`` (exclusive), by literals that the scan can use.
 
     Rows without an arrival time count as known from the start.
@@ -194,9 +194,9 @@ def stored_panel(spark: SparkSession, state_dir: str) -> DataFrame:
 def initialize_panel_state(src: Sources, state_dir: str, until: str | dt.datetime,
                            country: str = HOME_COUNTRY) -> DataFrame:
     """Store the panel of facts that arrived before ``until`` and record that moment."""
-    hi = _micros(until)
-    panel = build_panel(src, country, prices=_arrived(src.food_prices, "recorded_at", None, hi),
-                        payroll=_arrived(src.payroll, "reported_at", None, hi))
+    hi = micros_of(until)
+    panel = build_panel(src, country, prices=arrived(src.food_prices, "recorded_at", None, hi),
+                        payroll=arrived(src.payroll, "reported_at", None, hi))
     path = _panel_path(state_dir, hi)
     panel.write.mode("overwrite").parquet(path)
     _record(src.spark, state_dir, hi)
@@ -215,13 +215,13 @@ def refresh_panel_state(src: Sources, state_dir: str, until: str | dt.datetime |
     """
     spark = src.spark
     lo = processed_until(spark, state_dir)
-    hi = _after_latest_arrival(src, lo) if until is None else _micros(until)
+    hi = _after_latest_arrival(src, lo) if until is None else micros_of(until)
     if hi <= lo:
         return stored_panel(spark, state_dir)
-    new_prices = _arrived(src.food_prices, "recorded_at", lo, hi)
-    new_payroll = _arrived(src.payroll, "reported_at", lo, hi)
-    known_prices = _arrived(src.food_prices, "recorded_at", None, hi)
-    known_payroll = _arrived(src.payroll, "reported_at", None, hi)
+    new_prices = arrived(src.food_prices, "recorded_at", lo, hi)
+    new_payroll = arrived(src.payroll, "reported_at", lo, hi)
+    known_prices = arrived(src.food_prices, "recorded_at", None, hi)
+    known_payroll = arrived(src.payroll, "reported_at", None, hi)
     refreshed = refresh_panel(src, spark.read.parquet(_panel_path(state_dir, lo)), new_prices, new_payroll,
                               known_prices, known_payroll, country)
     path = _panel_path(state_dir, hi)

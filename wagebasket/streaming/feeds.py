@@ -7,12 +7,9 @@ at most ``bytes_per_trigger`` (default: everything at once), and stop; starting
 resumes from the checkpoint, so a stop at any point neither loses nor repeats
 rows.
 
-Re-delivered price copies share ``obs_id`` and every column. By default they
-are removed with an exact streaming de-duplication on ``obs_id``, whose state
-holds one key per observation (as large as the de-duplicated sink itself; use
-the RocksDB state store on a cluster). ``dedupe_within`` bounds that state with
-an event-time watermark on ``recorded_at`` instead, which is exact only when the
-feed arrives less disordered than that delay.
+Re-delivered price copies share ``obs_id`` and every column. They are recognised
+by bitmaps of the ids seen so far, stored beside the results: one bit for each
+observation instead of a key in a state store, exact however late a copy arrives.
 """
 
 from __future__ import annotations
@@ -20,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagebasket.functions.bitmaps import bits_of, holds, stretch_of
 from wagebasket.functions.expressions import MICROS_PER_DAY, ratio, utc_year
 from wagebasket.plans.observations import PER_HEAD, WAGE_VALUE_TYPE
 from wagebasket.plans.wages import merge_into_report_table, report_table
+from wagebasket.sources.change_files import append_changes, live_folders
 from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, materialize
+
+SEEN = "stretch long, seen binary"
 
 
 def read_feed(spark: SparkSession, source_dir: str, schema, bytes_per_trigger: str | None = None) -> DataFrame:
@@ -35,10 +36,27 @@ def read_feed(spark: SparkSession, source_dir: str, schema, bytes_per_trigger: s
     return stream.parquet(source_dir)
 
 
-def _dedupe_observations(stream: DataFrame, dedupe_within: str | None) -> DataFrame:
-    if dedupe_within is None:
-        return stream.dropDuplicates(["obs_id"])
-    return stream.withWatermark("recorded_at", dedupe_within).dropDuplicatesWithinWatermark(["obs_id"])
+def new_observations(batch: DataFrame, seen_dir: str, number: int) -> DataFrame:
+    """The rows of micro-batch ``number`` that no earlier one held, stored; one row per obs_id.
+
+    A micro-batch that is run again sees the same earlier ones. Rows without an
+    obs_id are copies of each other only if all their columns agree, and only
+    within a micro-batch.
+    """
+    spark = batch.sparkSession
+    earlier = [folder for n, folder in live_folders(spark, seen_dir)[1].items() if n < number]
+    seen = spark.read.schema(SEEN).parquet(*earlier) if earlier else spark.createDataFrame([], SEEN)
+    seen = materialize(seen.groupBy("stretch").agg(F.bitmap_or_agg("seen").alias("seen")), "seen-observations", seen_dir)
+    once = batch.where("obs_id IS NOT NULL").dropDuplicates(["obs_id"]).unionByName(batch.where("obs_id IS NULL").distinct())
+    fresh = once.withColumn("stretch", stretch_of(F.col("obs_id"))).join(seen, "stretch", "left") \
+        .where(~holds(F.col("seen"), F.col("obs_id")) | F.col("obs_id").isNull()).select(batch.columns)
+    return materialize(fresh, "new-observations", seen_dir)
+
+
+def remember_observations(fresh: DataFrame, seen_dir: str, number: int) -> None:
+    """Store the ids of :func:`new_observations` once everything else of the micro-batch is written."""
+    ids = fresh.where("obs_id IS NOT NULL").groupBy(stretch_of(F.col("obs_id")).alias("stretch"))
+    append_changes(ids.agg(bits_of(F.col("obs_id")).alias("seen")), seen_dir, number)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -47,29 +65,32 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_annual_prices(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
-                         bytes_per_trigger: str | None = None, dedupe_within: str | None = None) -> DataFrame:
+                         bytes_per_trigger: str | None = None) -> DataFrame:
     """Keep national annual prices per food current as the feed lands.
 
-    State: distinct national observations and a running (sum, count) per food
-    code and year, so a row however late is counted in its own year. Each
-    micro-batch rewrites the small annual table whole from that state.
+    Each micro-batch stores the sums and counts of its new observations per food
+    code and year, so a row however late is counted in its own year, and rewrites
+    the small annual table from all of them.
     Returns the annual table: year, food_code, food_name, avg_price, n_obs.
     """
     names = Sources(spark, data_dir).food_categories.select(F.col("code").alias("food_code"),
                                                             F.col("name").alias("food_name"))
     feed = read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger)
     national = feed.where(F.col("region_code").isNull() & F.col("category_code").isNotNull())
-    totals = _dedupe_observations(national, dedupe_within).groupBy(
-        F.col("category_code").alias("food_code"), utc_year("date_from").alias("year")
-    ).agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs"))
-    table = f"{work_dir}/annual_prices"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.join(names, "food_code").select(
-            "year", "food_code", "food_name", ratio("total", "n_values").alias("avg_price"), "n_obs")
-        out.write.mode("overwrite").parquet(table)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{work_dir}/checkpoint")
+    table, sums, seen = f"{work_dir}/annual_prices", f"{work_dir}/sums", f"{work_dir}/seen"
+
+    def publish(batch: DataFrame, number: int) -> None:
+        fresh = new_observations(batch, seen, number)
+        totals = fresh.groupBy(F.col("category_code").alias("food_code"), utc_year("date_from").alias("year")).agg(
+            F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs"))
+        append_changes(totals, sums, number)
+        remember_observations(fresh, seen, number)
+        stored = batch.sparkSession.read.parquet(*live_folders(batch.sparkSession, sums)[1].values())
+        stored.groupBy("food_code", "year").agg(*[F.sum(c).alias(c) for c in ("total", "n_values", "n_obs")]).join(names, "food_code") \
+            .select("year", "food_code", "food_name", ratio("total", "n_values").alias("avg_price"), "n_obs") \
+            .write.mode("overwrite").parquet(table)
+
+    _run(national.writeStream.foreachBatch(publish), f"{work_dir}/checkpoint")
     return spark.read.parquet(table)
 
 
@@ -99,18 +120,21 @@ def stream_annual_wages(spark: SparkSession, source_dir: str, data_dir: str, wor
     return spark.read.parquet(table)
 
 
-def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str, bytes_per_trigger: str | None = None,
-                            dedupe_within: str | None = None) -> DataFrame:
+def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str, bytes_per_trigger: str | None = None) -> DataFrame:
     """Append each observation of the feed once to a raw Parquet table.
 
-    The file sink commits each micro-batch through its metadata log, so a
-    restarted run neither loses nor duplicates rows. Returns the sink.
+    A micro-batch's rows count once its folder is committed, so a restarted run
+    neither loses nor duplicates rows. Returns the table.
     """
-    feed = read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger)
-    sink = f"{work_dir}/observations"
-    _run(_dedupe_observations(feed, dedupe_within).writeStream.format("parquet").outputMode("append")
-         .option("path", sink), f"{work_dir}/checkpoint")
-    return spark.read.schema(FOOD_PRICES).parquet(sink)
+    sink, seen = f"{work_dir}/observations", f"{work_dir}/seen"
+
+    def store(batch: DataFrame, number: int) -> None:
+        fresh = new_observations(batch, seen, number)
+        append_changes(fresh, sink, number)
+        remember_observations(fresh, seen, number)
+
+    _run(read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger).writeStream.foreachBatch(store), f"{work_dir}/checkpoint")
+    return spark.read.schema(FOOD_PRICES).parquet(*live_folders(spark, sink)[1].values())
 
 
 def stream_report_versions(spark: SparkSession, source_dir: str, work_dir: str,
@@ -151,7 +175,7 @@ def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, d
 
     def split(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
+        batch = new_observations(batch, f"{work_dir}/seen", batch_id)
         batch.groupBy(arrival_day).agg(F.max("date_from").alias("latest_week")) \
             .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         # one row per calendar day, so the running maximum fits one task
@@ -166,9 +190,9 @@ def stream_weekly_prices_with_quarantine(spark: SparkSession, source_dir: str, d
             .groupBy("category_code", "date_from") \
             .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs")) \
             .write.mode("overwrite").parquet(f"{work_dir}/weekly/batch={batch_id}")
-        batch.unpersist()
+        remember_observations(batch, f"{work_dir}/seen", batch_id)
 
-    _run(_dedupe_observations(feed, None).writeStream.foreachBatch(split), f"{work_dir}/checkpoint")
+    _run(feed.writeStream.foreachBatch(split), f"{work_dir}/checkpoint")
     parts = spark.read.parquet(f"{work_dir}/weekly")
     weekly = parts.groupBy("category_code", "date_from").agg(
         F.sum("total").alias("total"), F.sum("n_values").alias("n_values"), F.sum("n_obs").alias("n_obs"))
