@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.bitmaps import bits_of, holds, stretch_of
 from wagebasket.plans import panel, running_totals
+from wagebasket.sources import change_files
 from wagebasket.sources.schemas import FOOD_PRICES
 from wagebasket.sources.tables import Sources
 from wagebasket.streaming import feeds
@@ -59,3 +60,15 @@ def test_no_copy_gets_through_however_late(spark, small_dir, scratch_dir):
         prices.where(F.col("obs_id") % 3 <= number).write.mode("append").parquet(f"{scratch_dir}/landing")
         table = feeds.stream_observation_sink(spark, f"{scratch_dir}/landing", f"{scratch_dir}/job")
     assert _rows(table) == _rows(prices.select([f.name for f in FOOD_PRICES.fields]).distinct())
+
+
+def test_a_batch_that_runs_again_after_compaction_keeps_its_rows(spark, scratch_dir):
+    """Twenty small batches; the last one stopped after its ids were stored and runs again."""
+    rows = spark.range(200).select(F.col("id").alias("obs_id"), F.lit(1).alias("value"))
+    for number in range(20):
+        batch = rows.where(F.col("obs_id") % 20 <= number)
+        fresh = feeds.new_observations(batch, f"{scratch_dir}/seen", number)
+        assert sorted(r.obs_id % 20 for r in fresh.collect()) == [number] * 10
+        feeds.remember_observations(fresh, f"{scratch_dir}/seen", number)
+    again = feeds.new_observations(rows, f"{scratch_dir}/seen", 19)
+    assert again.count() == 10 and change_files.live_folders(spark, f"{scratch_dir}/seen")[0]

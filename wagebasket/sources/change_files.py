@@ -13,9 +13,12 @@ still use them; :func:`superseded_folders` names them for a retention job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagebasket.sources.tables import fresh_folder
 
@@ -58,6 +61,23 @@ def replace_base(rows: DataFrame, path: str, batch: int) -> None:
     _commit(rows, path, "base", batch)
 
 
+def read_live(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """The latest base and the changes after it (of batches below ``before``); no rows for a new table."""
+    base, changes = live_folders(spark, path)
+    folders = [*([base] if base else []), *(f for n, f in changes.items() if before is None or n < before)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def compact_before(spark: SparkSession, path: str, schema: str, batch: int, merge: Callable[[DataFrame], DataFrame],
+                   after: int = 16) -> None:
+    """Merge the changes of batches below ``batch`` into a new base once ``after`` of them have gathered.
+
+    ``batch`` itself stays apart, so it can still be run again as if it were new.
+    """
+    if sum(n < batch for n in live_folders(spark, path)[1]) >= after:
+        replace_base(merge(read_live(spark, path, schema, batch)), path, batch - 1)
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Committed folders that no new reader uses."""
     base, changes = live_folders(spark, path)

@@ -21,11 +21,12 @@ from wagebasket.functions.bitmaps import bits_of, holds, stretch_of
 from wagebasket.functions.expressions import MICROS_PER_DAY, ratio, utc_year
 from wagebasket.plans.observations import PER_HEAD, WAGE_VALUE_TYPE
 from wagebasket.plans.wages import merge_into_report_table, report_table
-from wagebasket.sources.change_files import append_changes, live_folders
+from wagebasket.sources.change_files import append_changes, compact_before, read_live
 from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
 from wagebasket.sources.tables import Sources, materialize
 
 SEEN = "stretch long, seen binary"
+SUMS = "food_code int, year int, total decimal(38,2), n_values long, n_obs long"
 
 
 def read_feed(spark: SparkSession, source_dir: str, schema, bytes_per_trigger: str | None = None) -> DataFrame:
@@ -36,6 +37,15 @@ def read_feed(spark: SparkSession, source_dir: str, schema, bytes_per_trigger: s
     return stream.parquet(source_dir)
 
 
+def _merged_ids(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("stretch").agg(F.bitmap_or_agg("seen").alias("seen"))
+
+
+def _merged_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("food_code", "year").agg(F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n_values").alias("n_values"),
+                                                 F.sum("n_obs").alias("n_obs"))
+
+
 def new_observations(batch: DataFrame, seen_dir: str, number: int) -> DataFrame:
     """The rows of micro-batch ``number`` that no earlier one held, stored; one row per obs_id.
 
@@ -43,10 +53,7 @@ def new_observations(batch: DataFrame, seen_dir: str, number: int) -> DataFrame:
     obs_id are copies of each other only if all their columns agree, and only
     within a micro-batch.
     """
-    spark = batch.sparkSession
-    earlier = [folder for n, folder in live_folders(spark, seen_dir)[1].items() if n < number]
-    seen = spark.read.schema(SEEN).parquet(*earlier) if earlier else spark.createDataFrame([], SEEN)
-    seen = materialize(seen.groupBy("stretch").agg(F.bitmap_or_agg("seen").alias("seen")), "seen-observations", seen_dir)
+    seen = materialize(_merged_ids(read_live(batch.sparkSession, seen_dir, SEEN, number)), "seen-observations", seen_dir)
     once = batch.where("obs_id IS NOT NULL").dropDuplicates(["obs_id"]).unionByName(batch.where("obs_id IS NULL").distinct())
     fresh = once.withColumn("stretch", stretch_of(F.col("obs_id"))).join(seen, "stretch", "left") \
         .where(~holds(F.col("seen"), F.col("obs_id")) | F.col("obs_id").isNull()).select(batch.columns)
@@ -55,6 +62,7 @@ def new_observations(batch: DataFrame, seen_dir: str, number: int) -> DataFrame:
 
 def remember_observations(fresh: DataFrame, seen_dir: str, number: int) -> None:
     """Store the ids of :func:`new_observations` once everything else of the micro-batch is written."""
+    compact_before(fresh.sparkSession, seen_dir, SEEN, number, _merged_ids)
     ids = fresh.where("obs_id IS NOT NULL").groupBy(stretch_of(F.col("obs_id")).alias("stretch"))
     append_changes(ids.agg(bits_of(F.col("obs_id")).alias("seen")), seen_dir, number)
 
@@ -82,11 +90,11 @@ def stream_annual_prices(spark: SparkSession, source_dir: str, data_dir: str, wo
     def publish(batch: DataFrame, number: int) -> None:
         fresh = new_observations(batch, seen, number)
         totals = fresh.groupBy(F.col("category_code").alias("food_code"), utc_year("date_from").alias("year")).agg(
-            F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs"))
+            F.sum("value").cast("decimal(38,2)").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_obs"))
+        compact_before(batch.sparkSession, sums, SUMS, number, _merged_sums)
         append_changes(totals, sums, number)
         remember_observations(fresh, seen, number)
-        stored = batch.sparkSession.read.parquet(*live_folders(batch.sparkSession, sums)[1].values())
-        stored.groupBy("food_code", "year").agg(*[F.sum(c).alias(c) for c in ("total", "n_values", "n_obs")]).join(names, "food_code") \
+        _merged_sums(read_live(batch.sparkSession, sums, SUMS)).join(names, "food_code") \
             .select("year", "food_code", "food_name", ratio("total", "n_values").alias("avg_price"), "n_obs") \
             .write.mode("overwrite").parquet(table)
 
@@ -134,7 +142,7 @@ def stream_observation_sink(spark: SparkSession, source_dir: str, work_dir: str,
         remember_observations(fresh, seen, number)
 
     _run(read_feed(spark, source_dir, FOOD_PRICES, bytes_per_trigger).writeStream.foreachBatch(store), f"{work_dir}/checkpoint")
-    return spark.read.schema(FOOD_PRICES).parquet(*live_folders(spark, sink)[1].values())
+    return read_live(spark, sink, FOOD_PRICES)
 
 
 def stream_report_versions(spark: SparkSession, source_dir: str, work_dir: str,
