@@ -4,6 +4,8 @@ column pruning reach the Parquet scan."""
 import pytest
 
 from wagebasket.plans import economies, models, panel, prices, questions, wages
+from wagebasket.sources.buckets import store_bucketed
+from wagebasket.sources.tables import Sources
 
 QUERIES = [panel.annual_food_prices, panel.annual_industry_wages, questions.wage_declines_by_industry,
            questions.purchasing_power_first_last, questions.gdp_wage_price_changes, questions.real_wage_index,
@@ -98,3 +100,18 @@ def test_observations_meet_small_results_without_a_shuffle_by_food(spark, small_
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "hashpartitioning(category_code" not in plan and "hashpartitioning(food_code" not in plan
+
+
+def test_bucketed_facts_are_not_shuffled(spark, small_dir, scratch_dir):
+    """Neither a window over the bucket key nor a join on it moves the facts."""
+    versions = wages.payroll_versions_by_reporter(spark, small_dir, table_dir=scratch_dir)
+    assert "Exchange" not in versions._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, versions.collect())) == sorted(map(str, wages.payroll_corrections_upsert(spark, small_dir).collect()))
+    prices = store_bucketed(Sources(spark, small_dir).food_prices, "prices", ["obs_id"], root=scratch_dir)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = prices.join(prices.where("value > 1000").select("obs_id"), "obs_id", "left_anti")
+        assert "Exchange" not in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)

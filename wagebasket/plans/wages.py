@@ -17,6 +17,7 @@ from wagebasket.functions.expressions import exact_mean, growth_pct, ratio
 from wagebasket.operators.series import first_and_last, linear_trend, next_year_pairs
 from wagebasket.plans.observations import (HEADCOUNT_VALUE_TYPE, PER_FTE, PER_HEAD, WAGE_VALUE_TYPE,
                                            annual_wages, known_industries, wage_reports)
+from wagebasket.sources.buckets import store_bucketed
 from wagebasket.sources.change_files import append_changes, live_folders, replace_base
 from wagebasket.sources.schemas import PAYROLL
 from wagebasket.sources.tables import Sources, fresh_folder, materialize, table_root
@@ -107,6 +108,15 @@ def payroll_corrections_upsert(spark: SparkSession, data_dir: str, batches: int
     return report_table(spark, path)
 
 
+def payroll_versions_by_reporter(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The current version of every payroll report, from a copy of the reports bucketed by reporter.
+
+    A report's versions share their reporter, so finding the latest shuffles nothing
+    once the reports are stored this way.
+    """
+    return current_versions(store_bucketed(Sources(spark, data_dir).payroll, "payroll", ["reporter_id"], root=table_dir))
+
+
 def headcount_reports(payroll: DataFrame) -> DataFrame:
     """Current versions of headcount reports per head with an industry.
 
