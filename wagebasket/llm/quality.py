@@ -123,15 +123,17 @@ class AttentionModel:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, train: Column, label: str = "quality",
-                        max_per_class: int = 3000) -> AttentionModel | None:
+                        max_per_class: int = 3000, max_passages: int = 512) -> AttentionModel | None:
     """Fit the model on at most ``max_per_class`` labelled documents of each class for which ``train`` holds.
 
     The sample's passages are encoded by the executors; the driver receives only
-    their features. Returns None where the labels don't hold both classes.
+    their features, of at most ``max_passages`` passages spread evenly over each
+    document. Scoring reads all passages. Returns None where the labels don't hold both classes.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [passages(t.as_py()).tobytes() for t in batch["text"]]
+            found = [passages(t.as_py()) for t in batch["text"]]
+            rows = [f[np.linspace(0, len(f) - 1, min(len(f), max_passages)).astype(int)].tobytes() for f in found]
             yield pa.record_batch({"label": batch["label"], "rows": pa.array(rows, pa.binary())})
 
     sample = materialize(labelled_sample(labels, label, train, max_per_class), "quality-sample")

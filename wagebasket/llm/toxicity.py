@@ -45,8 +45,8 @@ class Term:
     weight: float
 
 
-def learn_lexicon(docs: DataFrame, sample: DataFrame) -> list[Term]:
-    """Terms of toxic documents, from a bounded sample of doc_id and label.
+def learn_lexicon(docs: DataFrame, sample: DataFrame, max_terms: int = 5000) -> list[Term]:
+    """The ``max_terms`` strongest terms of toxic documents, from a bounded sample of doc_id and label.
 
     Counts the documents of each class that hold a word, then sums the counts by
     the words' beginnings. A beginning enters the lexicon when toxic documents
@@ -68,7 +68,8 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame) -> list[Term]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
              F.sum(F.when(F.length("word") == F.col("k"), F.col("toxic")).otherwise(0)).alias("whole")) \
         .withColumn("weight", odds).where((F.col("toxic") >= least) & (F.col("weight") > math.log(10)))
-    return choose_terms({r["stem"]: r for r in stems.collect()})
+    terms = sorted(choose_terms({r["stem"]: r for r in stems.collect()}), key=lambda t: -t.weight)[:max_terms]
+    return sorted(terms, key=lambda t: t.text)
 
 
 def choose_terms(found: dict) -> list[Term]:
@@ -96,7 +97,9 @@ class FuzzyLexicon:
     """The lexicon trie intersected with the one-edit Levenshtein automaton, as a transition table.
 
     A state is a set of (trie node, edits so far); a stem that was reached
-    stays in the state as (-node, edits), since any ending may follow it.
+    stays in the state as (-node, edits), since any ending may follow it. Terms
+    of fewer than FUZZY_LENGTH letters match only as they are spelt: with one
+    edit they would match too many ordinary words.
     """
 
     def __init__(self, terms: list[Term]):
