@@ -1,6 +1,7 @@
 """Scores by held-out accuracy; mixing, chat and licences by their exact definitions."""
 
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -39,6 +40,72 @@ def test_misspelt_terms_and_quotations():
     assert toxicity.is_quoted('they said "you idiot" then', 15) and not toxicity.is_quoted('"hi" you idiot "no"', 9)
 
 
+def _one_edit_apart(a: str, b: str) -> bool:
+    """Levenshtein distance of at most one, from the definition."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def _fewest_edits(word: str, terms: list[toxicity.Term]) -> int | None:
+    """Edits to the nearest term; a stem may be followed by any ending."""
+    found = []
+    for term in terms:
+        parts = [word] if term.whole else [word[:i] for i in range(1, len(word) + 1)]
+        if term.text in parts:
+            found.append(0)
+        elif len(term.text) >= toxicity.FUZZY_LENGTH and any(_one_edit_apart(part, term.text) for part in parts):
+            found.append(1)
+    return min(found, default=None)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_misspelt_terms_match_brute_force(seed):
+    """Words of a three-letter alphabet, made up so that terms overlap and near misses are frequent."""
+    draw = random.Random(seed)
+    word = lambda low, high: "".join(draw.choices("abc", k=draw.randint(low, high)))
+    terms = [toxicity.Term(text, draw.random() < 0.5, 1.0) for text in sorted({word(3, 7) for _ in range(6)})]
+    words = [word(1, 9) for _ in range(3000)] + [t.text for t in terms]
+    lexicon = toxicity.FuzzyLexicon(terms)
+    places, states = lexicon.search(" ".join(words))
+    found = dict(zip(places.tolist(), lexicon.edits[states].tolist()))
+    at, expected = 0, {}
+    for w in words:
+        if (edits := _fewest_edits(w, terms)) is not None:
+            expected[at] = edits
+        at += len(w) + 1
+    assert found == expected
+
+
+@pytest.mark.parametrize("words", [[100, 100, 100, 100], [5, 4000, 90, 1, 700], [10_000, 1, 1], [0, 50, 60], [7]])
+def test_targets_match_repeated_resharing(spark, words):
+    """Every source above its cap stops there and the others share what is left, until none is above."""
+    weights, share, most = (5, 2, 1), 1.5, 2
+    open_sources, left, expected = set(range(len(words))), share * sum(words), {}
+    while open_sources:
+        unit = left / sum(weights[i % 3] for i in open_sources)
+        full = {i for i in open_sources if unit * weights[i % 3] > most * words[i]}
+        for i in full or open_sources:
+            expected[i] = most * words[i] if full else unit * weights[i % 3]
+        left -= sum(expected[i] for i in full)
+        open_sources = open_sources - full if full else set()
+    sizes = spark.createDataFrame([(f"source {i}", n) for i, n in enumerate(words)], "source string, source_size long")
+    found = {r.source_no: r.target for r in mixing.source_targets(sizes, weights, share, most).collect()}
+    assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("a, b", [(0.2, 0.3), (0.7, 0.6), (0.5, 0.5), (0.9, 0.05), (0.01, 0.999)])
+def test_meeting_fractions_keep_their_expected_value(a, b):
+    """Averaged over evenly spaced draws, both documents keep their fraction; the total is kept each time."""
+    draws = [(i + 0.5) / 10_000 for i in range(10_000)]
+    after = [mixing.transfer(a, b, draw) for draw in draws]
+    assert all(math.isclose(x + y, a + b) and min(x % 1, y % 1) < 1e-12 for x, y in after)
+    assert sum(x for x, _ in after) / len(after) == pytest.approx(a, abs=1e-3)
+    assert sum(y for _, y in after) / len(after) == pytest.approx(b, abs=1e-3)
+
+
 def test_mixture_reaches_its_targets(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
