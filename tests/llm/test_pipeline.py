@@ -14,7 +14,7 @@ from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.row_marks import keyed_rows, marked_rows
 
 #: Column names that clash with names the stages might use; ids repeat and are missing.
-COLUMNS = "doc_id long, text string, source string, _id long, `row` string, file int, number int, times int, `a.b` int, class string"
+COLUMNS = "doc_id long, text string, source string, _id long, `row` string, file int, number int, times int, `a.b` int, class string, _metadata string"
 TEXTS = ["x one two three four", "x one  two three four", "y something else entirely, said twice", None, "", "word " * 20_000,
          "word " * 20_000 + "end", *[f"document {i} speaks of {i * 7} things and {i} more" for i in range(40)]]
 
@@ -22,7 +22,7 @@ TEXTS = ["x one two three four", "x one  two three four", "y something else enti
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
     ids = [2, 5, 5, None, None, 7, 8, *range(100, 140)]
-    rows = [(i, t, "ab"[n % 2] if n % 5 else None, 1, "r", n, n, 0, 1, "c") for n, (i, t) in enumerate(zip(ids, TEXTS))]
+    rows = [(i, t, "ab"[n % 2] if n % 5 else None, 1, "r", n, n, 0, 1, "c", "m") for n, (i, t) in enumerate(zip(ids, TEXTS))]
     path = str(tmp_path_factory.mktemp("documents"))
     spark.createDataFrame(rows + rows[:3], COLUMNS).repartition(3).write.parquet(path + "/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(path + "/labels.parquet")

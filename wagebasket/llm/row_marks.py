@@ -22,13 +22,17 @@ STRETCH = 32768  # bits that Spark's bitmap functions keep together
 def keyed_rows(table: DataFrame) -> DataFrame:
     """``table`` as row (a struct of all its columns), file and number.
 
-    A table that isn't read from files as it is gets stored first.
+    A table that isn't read from files as it is gets stored first. A column of
+    its own named _metadata is kept like any other.
     """
-    keys = [F.struct("*").alias("row"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")]
+    def keyed(stored: DataFrame) -> DataFrame:
+        place = stored.metadataColumn("_metadata")
+        return stored.select(F.struct("*").alias("row"), F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("number"))
+
     try:
-        return table.select(*keys)
+        return keyed(table)
     except AnalysisException:
-        return materialize(table, "keyed-rows").select(*keys)
+        return keyed(materialize(table, "keyed-rows"))
 
 
 def smallest_row(doc_id: str | Column) -> Column:
