@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 from wagebasket.llm import spelling
+from wagebasket.sources.tables import materialize
 
 
 def slow_words(docs, typo_every):
@@ -66,3 +67,11 @@ def test_reduced_neighbourhoods_hold_every_near_word():
     for word, near in [("abcdef", "abcdf"), ("abcdef", "abcdefg"), ("abcdef", "xabcdef"), ("abcdef", "abzdef"), ("a", "")]:
         for symbols in (2, 5, 40):
             assert spelling.reduced_codes([near], symbols)[0] in spelling.edit_codes([word], symbols)[0]
+
+
+def test_edits_are_never_broadcast(spark):
+    """Every word has dozens of edits, so those of a vocabulary small enough to broadcast may be too many for it."""
+    words = spark.createDataFrame([("colour", 50), ("color", 5000), ("solitary", 9)], "word string, n long")
+    pairs = spelling.near_words(materialize(words, "vocabulary"))
+    assert {tuple(r) for r in pairs.collect()} == {("colour", "color", 5000), ("color", "colour", 50)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

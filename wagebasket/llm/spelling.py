@@ -137,7 +137,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                           "reduced-words")
     edited = vocabulary.select("word").mapInArrow(edit, "word string, codes array<long>") \
         .select("word", F.explode("codes").alias("code"))
-    return edited.join(reduced, "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    # Spark takes the edits to be about as small as the words they are made from and would broadcast them.
+    return edited.join(reduced.hint("merge"), "code").where(F.levenshtein("word", "near", 1) == 1) \
+        .select("word", "near", "near_n")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
